@@ -33,7 +33,7 @@ def is_object(v: Column) -> Column:
 
 def field(v: Column, name: str) -> Column:
     """The VARIANT value of a top-level field, null when absent or not an object."""
-    return F.variant_get(v, f"$.{name}")
+    return F.variant_get(v, f"$.{name}", "variant")
 
 
 def string_field(v: Column, name: str) -> Column:
