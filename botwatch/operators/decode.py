@@ -131,6 +131,27 @@ def quarantine_reason(df: DataFrame, column: str = "value") -> DataFrame:
     return d.withColumn("reason", reason).drop("_text", "_env", "_pkind", "_click")
 
 
+def decode_records(records: DataFrame, column: str = "value") -> DataFrame:
+    """Each record with its click id, the four click fields, ``datetime`` and ``reason``.
+
+    One parse serves both outputs: valid clicks (``reason`` is null) and the
+    quarantine (the first failing test).
+    """
+    d = _with_click_variant(with_event_id(records), column)
+    click = F.col("_click")
+    for name, expr in click_fields(click).items():
+        d = d.withColumn(name, expr)
+    reason = (
+        F.when(F.col(column).isNull(), F.lit("null_value"))
+        .when(~(is_object(F.col("_env")) & (_payload_is_string() | _payload_is_object())), F.lit("bad_envelope"))
+        .when(~is_object(click), F.lit("bad_payload"))
+        .when(F.col("ip").isNull(), F.lit("missing_ip"))
+        .when(~valid_epoch("event_time"), F.lit("bad_event_time"))
+    )
+    d = d.withColumn("reason", reason)
+    return with_datetime(d).drop("_text", "_env", "_pkind", "_click")
+
+
 def quarantine_bad_records(records: DataFrame) -> DataFrame:
     """Records that yield no usable click: partition, offset, reason, value."""
     return (quarantine_reason(records).filter(F.col("reason").isNotNull())

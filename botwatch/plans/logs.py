@@ -10,12 +10,6 @@ from botwatch.session import new_work_dir
 from botwatch.sources.tables import read_click_events, read_click_log_lines
 
 
-def read_click_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One record per landed line: log_file, line_no and the line's text unchanged."""
-    lines = ingest.distinct_lines(read_click_log_lines(spark, tables_dir))
-    return lines.select("log_file", "line_no", F.col("line").alias("value"))
-
-
 def click_log_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.click_log_validation_report(read_click_log_lines(spark, tables_dir))
 
