@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from botwatch.schemas import STORE_KEY, STORE_WRITE
 
@@ -115,32 +116,54 @@ def sink_row_counts(writes: DataFrame) -> DataFrame:
 
 
 class EventStore:
-    """An event store kept as Parquet, one ``batch_id=N`` folder per micro-batch.
+    """An event store kept as Parquet: a write log merged on read.
 
-    Writing a batch overwrites only that batch's folder, so replaying a batch id
-    after a restart replaces its earlier write instead of duplicating it.
+    Micro-batches go to ``batches/batch_id=N``; writing a batch overwrites only
+    that folder, so replaying a batch id after a restart replaces its earlier
+    write. Whole logs taken over from elsewhere, and compacted tables, are kept
+    as segments (``segments/<name>``) whose rows carry their own batch ids.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
+    @property
+    def batches_path(self) -> str:
+        return f"{self.path}/batches"
+
+    def segment_path(self, name: str) -> str:
+        return f"{self.path}/segments/{name}"
+
     def write_batch(self, labelled: DataFrame, batch_id: int) -> None:
         rows = labelled.select(*STORE_KEY, "type", "url", "is_bot")
-        (rows.write.mode("overwrite").parquet(f"{self.path}/batch_id={int(batch_id)}"))
+        rows.write.mode("overwrite").parquet(f"{self.batches_path}/batch_id={int(batch_id)}")
 
-    def append_log(self, writes: DataFrame) -> None:
-        """Add existing log writes (with their own batch ids), replacing those batches."""
-        (writes.select("batch_id", *STORE_KEY, "type", "url", "is_bot").write
-         .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.path))
+    def import_log(self, writes: DataFrame, name: str = "imported") -> None:
+        """Take over an existing write log as one segment, replacing a segment of the same name."""
+        (writes.select("batch_id", *STORE_KEY, "type", "url", "is_bot")
+         .write.mode("overwrite").parquet(self.segment_path(name)))
 
-    def writes(self) -> DataFrame:
-        return (self.spark.read.schema(STORE_WRITE).option("basePath", self.path).parquet(self.path)
-                .select("batch_id", *STORE_KEY, "type", "url", "is_bot"))
+    def _read(self, path: str, **options) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(STORE_WRITE).options(**options).parquet(path)
+        except AnalysisException:
+            return None
 
-    def last_batch_id(self) -> DataFrame:
-        return self.writes().agg(F.max("batch_id").alias("batch_id"))
+    def _parts(self) -> list[DataFrame]:
+        parts = [self._read(self.batches_path, basePath=self.batches_path),
+                 self._read(f"{self.path}/segments/*")]
+        return [p for p in parts if p is not None]
+
+    def writes(self) -> DataFrame:
+        cols = ["batch_id", *STORE_KEY, "type", "url", "is_bot"]
+        parts = [p.select(*cols) for p in self._parts()]
+        if not parts:
+            return self.spark.createDataFrame([], STORE_WRITE).select(*cols)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
     def read(self, merge: str = "any") -> DataFrame:
         if merge == "any":

@@ -54,7 +54,7 @@ def backfill_event_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels become one more batch after its last one. The merged store is returned.
     """
     es = store.EventStore(spark, new_work_dir(spark, "event_store"))
-    es.append_log(read_store_writes(spark, tables_dir))
+    es.import_log(read_store_writes(spark, tables_dir))
     return backfill(es, read_click_events(spark, tables_dir))
 
 
