@@ -16,9 +16,12 @@ def _col(c: Column | str) -> Column:
 
 
 def valid_epoch(c: Column | str) -> Column:
-    """True when the epoch-second value can be a timestamp; null input gives false."""
+    """True when the epoch-second value can be a timestamp; null input gives false.
+
+    Written as plain comparisons so a filter on it reaches the Parquet scan.
+    """
     c = _col(c)
-    return F.coalesce(c.between(F.lit(MIN_EPOCH_SECONDS), F.lit(MAX_EPOCH_SECONDS)), F.lit(False))
+    return c.isNotNull() & (c >= F.lit(MIN_EPOCH_SECONDS)) & (c <= F.lit(MAX_EPOCH_SECONDS))
 
 
 def epoch_to_timestamp(c: Column | str) -> Column:

@@ -118,15 +118,12 @@ def threshold_sensitivity(clicks: DataFrame, cfg: DetectorConfig = DEFAULT,
     distinct_per_second = per_second_counts(valid.dropDuplicates(["ip", "event_time", "event_id"]))
     seconds = distinct_per_second.join(peaks, ["ip", "event_time"])
     ms = F.array(*[F.lit(int(m)) for m in thresholds])
-    per_ip = seconds.groupBy("ip").agg(F.max("peak").alias("peak"))
-    clicks_by_m = (seconds.select("clicks", "peak", F.explode(ms).alias("min_clicks"))
-                   .filter(F.col("peak") >= F.col("min_clicks"))
-                   .groupBy("min_clicks").agg(F.sum("clicks").alias("bot_clicks")))
-    ips_by_m = (per_ip.select("peak", F.explode(ms).alias("min_clicks"))
-                .filter(F.col("peak") >= F.col("min_clicks"))
-                .groupBy("min_clicks").agg(F.count(F.lit(1)).alias("bot_ips")))
+    flagged = (seconds.select("ip", "clicks", "peak", F.explode(ms).alias("min_clicks"))
+               .filter(F.col("peak") >= F.col("min_clicks"))
+               .groupBy("min_clicks", "ip").agg(F.sum("clicks").alias("c"))
+               .groupBy("min_clicks").agg(F.sum("c").alias("bot_clicks"), F.count(F.lit(1)).alias("bot_ips")))
     all_m = valid.sparkSession.createDataFrame([(int(m),) for m in thresholds], "min_clicks int")
-    out = all_m.join(clicks_by_m, "min_clicks", "left").join(ips_by_m, "min_clicks", "left")
+    out = all_m.join(flagged, "min_clicks", "left")
     return out.select(F.col("min_clicks").cast("long"),
                       F.coalesce(F.col("bot_clicks"), F.lit(0)).cast("long").alias("bot_clicks"),
                       F.coalesce(F.col("bot_ips"), F.lit(0)).cast("long").alias("bot_ips"))
