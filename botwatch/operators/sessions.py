@@ -36,15 +36,60 @@ def session_seconds(per_sec: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFr
     any_active, session_start (0/1), session, last_bot_activity (epoch seconds of
     the session's latest active second, null in session 0) and is_bot.
     """
-    prior = F.coalesce(F.sum("clicks").over(_by_ip().rangeBetween(-cfg.max_span_seconds, -1)), F.lit(0))
-    s = per_sec.withColumn("inactive_lead", F.greatest(F.lit(cfg.min_clicks - 1) - prior, F.lit(0)))
-    s = s.withColumn("any_active", F.col("clicks") > F.col("inactive_lead"))
-    prev_active = F.lag("any_active", 1, False).over(_by_ip())
-    s = s.withColumn("session_start",
-                     (F.col("any_active") & ((F.col("inactive_lead") > 0) | ~prev_active)).cast("long"))
-    s = s.withColumn("session", F.sum("session_start").over(_by_ip().rowsBetween(Window.unboundedPreceding, 0)))
-    s = s.withColumn("last_bot_activity",
-                     F.max(F.when(F.col("any_active"), F.col("event_time"))).over(Window.partitionBy("ip", "session")))
+    if cfg.min_clicks >= 2 and cfg.bucket_seconds > 2 * cfg.max_span_seconds:
+        starts = _starts_by_bucket(per_sec, cfg)
+    else:
+        starts = _starts_by_address(per_sec, cfg)
+    return _sessions_from_starts(starts, cfg)
+
+
+def _activity(df: DataFrame, spec, cfg: DetectorConfig) -> DataFrame:
+    prior = F.coalesce(F.sum("clicks").over(spec.rangeBetween(-cfg.max_span_seconds, -1)), F.lit(0))
+    df = df.withColumn("inactive_lead", F.greatest(F.lit(cfg.min_clicks - 1) - prior, F.lit(0)))
+    df = df.withColumn("any_active", F.col("clicks") > F.col("inactive_lead"))
+    prev_active = F.lag("any_active", 1, False).over(spec)
+    return df.withColumn("session_start",
+                         (F.col("any_active") & ((F.col("inactive_lead") > 0) | ~prev_active)).cast("long"))
+
+
+def _starts_by_address(per_sec: DataFrame, cfg: DetectorConfig) -> DataFrame:
+    """Activity and starts over each address's whole per-second series."""
+    s = _activity(per_sec, _by_ip(), cfg)
+    return s.withColumn("_local", F.sum("session_start").over(_by_ip().rowsBetween(Window.unboundedPreceding, 0))
+                        ).withColumn("_offset", F.lit(0).cast("long"))
+
+
+def _starts_by_bucket(per_sec: DataFrame, cfg: DetectorConfig) -> DataFrame:
+    """Activity and starts per (address, time bucket), with a halo of twice the span.
+
+    The previous click-second only decides a start when at least
+    ``min_clicks - 1`` clicks lie in the span before the second, so it is never
+    more than ``max_span_seconds`` earlier; its own activity needs another span
+    of history. Session numbers are then a running sum inside the bucket plus the
+    starts of the address's earlier buckets (a series of one row per bucket).
+    """
+    size, halo = cfg.bucket_seconds, 2 * cfg.max_span_seconds
+    bucket = F.floor(F.col("event_time") / F.lit(size)).cast("long")
+    offset = F.col("event_time") - bucket * F.lit(size)
+    copies = F.array(
+        F.struct(bucket.alias("bucket"), F.lit(True).alias("core")),
+        F.when(offset >= F.lit(size - halo), F.struct((bucket + 1).alias("bucket"), F.lit(False).alias("core"))),
+    )
+    b = per_sec.select("*", F.inline(F.filter(copies, lambda x: x.isNotNull())))
+    spec = Window.partitionBy("ip", "bucket").orderBy("event_time")
+    core = _activity(b, spec, cfg).filter("core").drop("core")
+    core = core.withColumn("_local", F.sum("session_start").over(spec.rowsBetween(Window.unboundedPreceding, 0)))
+    per_bucket = core.groupBy("ip", "bucket").agg(F.sum("session_start").alias("_n"))
+    earlier = Window.partitionBy("ip").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select("ip", "bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    return core.join(offsets, ["ip", "bucket"]).drop("bucket")
+
+
+def _sessions_from_starts(starts: DataFrame, cfg: DetectorConfig) -> DataFrame:
+    s = starts.withColumn("session", (F.col("_offset") + F.col("_local")).cast("long")).drop("_offset", "_local")
+    last = (s.filter(F.col("any_active") & (F.col("session") > 0)).groupBy("ip", "session")
+            .agg(F.max("event_time").alias("last_bot_activity")))
+    s = s.join(last, ["ip", "session"], "left")
     return s.withColumn("is_bot", F.coalesce(
         F.col("event_time") - F.col("last_bot_activity") <= F.lit(cfg.block_seconds), F.lit(False)))
 
@@ -68,19 +113,39 @@ def _rows_with_seconds(clicks: DataFrame, cfg: DetectorConfig, extra=None) -> Da
     return _with_position(valid).join(seconds.drop("clicks"), ["ip", "event_time"])
 
 
+def _recent_seconds(per_sec: DataFrame, back: int, cfg: DetectorConfig) -> DataFrame:
+    """Per (ip, second): ``_hist``, the last ``back`` earlier click-seconds as (event_time, clicks).
+
+    Each time bucket contributes its last ``back`` click-seconds as a tail; the
+    tails of an address's ``back`` previous non-empty buckets (a series of one
+    row per bucket) cover everything a second can need from before its bucket.
+    """
+    size = cfg.bucket_seconds
+    b = per_sec.withColumn("bucket", F.floor(F.col("event_time") / F.lit(size)).cast("long"))
+    in_bucket = Window.partitionBy("ip", "bucket").orderBy("event_time")
+    point = F.struct("event_time", "clicks")
+    b = b.withColumn("_local", F.collect_list(point).over(in_bucket.rowsBetween(-back, -1)))
+    newest_first = Window.partitionBy("ip", "bucket").orderBy(F.col("event_time").desc())
+    tails = (b.withColumn("_rank", F.row_number().over(newest_first)).filter(F.col("_rank") <= back)
+             .groupBy("ip", "bucket").agg(F.sort_array(F.collect_list(point)).alias("_tail")))
+    earlier = Window.partitionBy("ip").orderBy("bucket").rowsBetween(-back, -1)
+    carried = tails.select("ip", "bucket", F.flatten(F.collect_list("_tail").over(earlier)).alias("_prior"))
+    joined = b.join(carried, ["ip", "bucket"])
+    hist = F.concat(F.col("_prior"), F.col("_local"))
+    last = F.slice(hist, F.greatest(F.size(hist) - F.lit(back) + 1, F.lit(1)), back)
+    return joined.select("ip", "event_time", "clicks", last.alias("_hist"))
+
+
 def click_span(clicks: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFrame:
     """Seconds since the click ``min_clicks - 1`` places earlier in the address's order.
 
     Columns: event_id, ip, event_time, diff_in_seconds (null with too few earlier clicks).
     """
     back = cfg.min_clicks - 1
-
-    def with_history(seconds: DataFrame) -> DataFrame:
-        return seconds.withColumn(
-            "_hist", F.collect_list(F.struct("event_time", "clicks")).over(_by_ip().rowsBetween(-back, -1)))
-
     valid = valid_clicks(clicks)
-    seconds = with_history(per_second_counts(valid))
+    if back == 0:
+        return valid.select("event_id", "ip", "event_time", F.lit(0).cast("long").alias("diff_in_seconds"))
+    seconds = _recent_seconds(per_second_counts(valid), back, cfg)
     rows = _with_position(valid).join(seconds.select("ip", "event_time", "_hist"), ["ip", "event_time"])
     need = F.lit(back) - F.col("pos")
     init = F.struct(F.lit(0).cast("long").alias("acc"), F.lit(None).cast("long").alias("sec"))

@@ -140,19 +140,20 @@ def test_window_rule_matches_brute_force(spark, spec, min_clicks):
 
 
 @settings(max_examples=12, deadline=None)
-@given(click_rows, st.sampled_from([3, 5]))
+@given(click_rows, st.sampled_from([1, 3, 5]))
 def test_session_rule_matches_brute_force(spark, spec, min_clicks):
     rows = make_rows(spec)
     df = clicks_df(spark, rows)
-    cfg = DetectorConfig(min_clicks=min_clicks, max_span_seconds=4, block_seconds=2)
-    want = brute.sessions(rows, cfg.min_clicks, cfg.max_span_seconds, cfg.block_seconds)
-    got = {r.event_id: r.is_bot for r in sessions.detect_bots_sessions(df, cfg).collect()}
-    assert got == {r["event_id"]: r["is_bot"] for r in want}
-    span = Counter((r.event_id, r.diff_in_seconds) for r in sessions.click_span(df, cfg).collect())
-    assert span == Counter((r["event_id"], r["diff"]) for r in want)
-    act = Counter((r.event_id, r.is_bot_activity) for r in sessions.flag_bot_activity(df, cfg).collect())
-    assert act == Counter((r["event_id"], r["act"]) for r in want)
-    starts = Counter((r.event_id, r.start) for r in sessions.bot_session_starts(df, cfg).collect())
-    assert starts == Counter((r["event_id"], r["start"]) for r in want)
-    sess = Counter((r.event_id, r.session) for r in sessions.bot_sessions(df, cfg).collect())
-    assert sess == Counter((r["event_id"], r["session"]) for r in want)
+    for bucket in (20, 3600):
+        cfg = DetectorConfig(min_clicks=min_clicks, max_span_seconds=4, block_seconds=2, bucket_seconds=bucket)
+        want = brute.sessions(rows, cfg.min_clicks, cfg.max_span_seconds, cfg.block_seconds)
+        got = {r.event_id: r.is_bot for r in sessions.detect_bots_sessions(df, cfg).collect()}
+        assert got == {r["event_id"]: r["is_bot"] for r in want}
+        span = Counter((r.event_id, r.diff_in_seconds) for r in sessions.click_span(df, cfg).collect())
+        assert span == Counter((r["event_id"], r["diff"]) for r in want)
+        act = Counter((r.event_id, r.is_bot_activity) for r in sessions.flag_bot_activity(df, cfg).collect())
+        assert act == Counter((r["event_id"], r["act"]) for r in want)
+        starts = Counter((r.event_id, r.start) for r in sessions.bot_session_starts(df, cfg).collect())
+        assert starts == Counter((r["event_id"], r["start"]) for r in want)
+        sess = Counter((r.event_id, r.session) for r in sessions.bot_sessions(df, cfg).collect())
+        assert sess == Counter((r["event_id"], r["session"]) for r in want)
