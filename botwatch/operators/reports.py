@@ -17,7 +17,7 @@ from botwatch.functions.json import clean_log_line, has_integer_field, has_strin
 from botwatch.functions.json import field as json_field
 from botwatch.functions.time import minute_start, valid_epoch
 from botwatch.operators.decode import parse_clicks
-from botwatch.operators.sessions import label_clicks_sessions
+from botwatch.operators.sessions import click_session_seconds
 from botwatch.operators.windows import (
     click_peaks,
     distinct_clicks,
@@ -133,8 +133,7 @@ def detector_agreement(clicks: DataFrame, cfg: DetectorConfig = DEFAULT) -> Data
     """Distinct clicks per (windowed, session) verdict pair over the same valid clicks."""
     windowed = label_clicks_windowed(clicks, cfg).select("ip", "event_time", "event_id",
                                                          F.col("is_bot").alias("windowed"))
-    sessions = (label_clicks_sessions(clicks, cfg).select("ip", "event_time", F.col("is_bot").alias("session"))
-                .dropDuplicates(["ip", "event_time"]))
+    sessions = click_session_seconds(clicks, cfg).select("ip", "event_time", F.col("is_bot").alias("session"))
     both = distinct_clicks(windowed).join(sessions, ["ip", "event_time"])
     return both.groupBy("windowed", "session").agg(F.count(F.lit(1)).alias("clicks"))
 
@@ -154,27 +153,34 @@ def arrival_lag_by_minute(records: DataFrame) -> DataFrame:
 
 
 def lateness_profile(records: DataFrame, lateness_seconds: int = 600,
-                     cfg: DetectorConfig = DEFAULT, slice_seconds: int = 60) -> DataFrame:
+                     cfg: DetectorConfig = DEFAULT) -> DataFrame:
     """How far each valid topic click trails the event-time watermark when it arrives.
 
     The watermark before a record is the largest event time of the valid records
-    that arrived before it, minus the lateness. That running maximum over the
-    whole topic is computed in two levels: per arrival slice, then across slices
-    (a series bounded by the time span), so no task holds the whole topic.
+    that arrived before it (in (timestamp, partition, offset) order), minus the
+    lateness. That running maximum over the whole topic is computed in three
+    levels so that no task holds more than one millisecond of arrivals: the
+    maximum of all earlier seconds (a series of one row per second), of earlier
+    milliseconds within the second (at most 1000 rows per second), and of earlier
+    records within the millisecond.
     """
     decoded = parse_clicks(records.select("partition", "offset", "timestamp", "value"))
     valid = decoded.filter(F.col("ip").isNotNull() & valid_epoch("event_time")).select(
         "partition", "offset", "timestamp", "event_time")
     arrival_us = F.unix_micros("timestamp")
-    valid = valid.withColumn("_slice", _floor_div_col(arrival_us, slice_seconds * 1_000_000))
-    slice_max = valid.groupBy("_slice").agg(F.max("event_time").alias("_smax"))
-    before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    slice_prior = slice_max.select("_slice", F.max("_smax").over(before).alias("_prior"))
-    within = (Window.partitionBy("_slice").orderBy("timestamp", "partition", "offset")
+    valid = (valid.withColumn("_sec", _floor_div_col(arrival_us, 1_000_000))
+             .withColumn("_ms", _floor_div_col(arrival_us, 1_000)))
+    per_ms = valid.groupBy("_sec", "_ms").agg(F.max("event_time").alias("_mmax"))
+    per_sec = per_ms.groupBy("_sec").agg(F.max("_mmax").alias("_smax"))
+    sec_prior = per_sec.select("_sec", F.max("_smax").over(
+        Window.orderBy("_sec").rowsBetween(Window.unboundedPreceding, -1)).alias("_p_sec"))
+    ms_prior = per_ms.select("_sec", "_ms", F.max("_mmax").over(
+        Window.partitionBy("_sec").orderBy("_ms").rowsBetween(Window.unboundedPreceding, -1)).alias("_p_ms"))
+    within = (Window.partitionBy("_sec", "_ms").orderBy("timestamp", "partition", "offset")
               .rowsBetween(Window.unboundedPreceding, -1))
-    v = valid.withColumn("_local", F.max("event_time").over(within)).join(slice_prior, "_slice")
-    seen = F.greatest(F.col("_local"), F.col("_prior"))
-    v = v.withColumn("watermark", seen - F.lit(lateness_seconds))
+    v = (valid.withColumn("_local", F.max("event_time").over(within))
+         .join(ms_prior, ["_sec", "_ms"]).join(sec_prior, "_sec"))
+    v = v.withColumn("watermark", F.greatest("_local", "_p_ms", "_p_sec") - F.lit(lateness_seconds))
     dropped = F.coalesce(F.least(F.greatest(F.col("watermark") - F.col("event_time"), F.lit(0)),
                                  F.lit(cfg.window_seconds)), F.lit(0)).cast("long")
     return v.select("partition", "offset", "event_time", "watermark", dropped.alias("dropped_windows"),

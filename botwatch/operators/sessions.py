@@ -99,10 +99,23 @@ def click_session_seconds(clicks: DataFrame, cfg: DetectorConfig = DEFAULT) -> D
     return session_seconds(per_second_counts(valid_clicks(clicks)), cfg)
 
 
-def _with_position(valid: DataFrame) -> DataFrame:
-    """Add ``pos``: 0-based place of each row among its address's rows of the same second."""
-    spec = Window.partitionBy("ip", "event_time").orderBy("event_id")
-    return valid.withColumn("pos", F.row_number().over(spec) - 1)
+def _with_position(valid: DataFrame, cap: int, salts: int = 16) -> DataFrame:
+    """Add ``pos``: each row's 0-based place among its address's rows of the same second.
+
+    Only places below ``cap`` matter to the rule; larger ones are reported as
+    ``cap``. A busy (address, second) is split into ``salts`` sub-groups by click
+    id: a row outside the first ``cap`` of its sub-group cannot be among the
+    first ``cap`` of the second, so only the sub-groups' leaders are ranked
+    together. No task ever sorts a whole busy second.
+    """
+    salt = F.pmod(F.xxhash64("event_id"), F.lit(salts))
+    sub = Window.partitionBy("ip", "event_time", "_salt").orderBy("event_id")
+    ranked = valid.withColumn("_salt", salt).withColumn("_sub", F.row_number().over(sub))
+    leaders = ranked.filter(F.col("_sub") <= F.lit(cap))
+    whole = Window.partitionBy("ip", "event_time").orderBy("event_id")
+    leaders = leaders.withColumn("pos", F.least(F.row_number().over(whole) - 1, F.lit(cap)))
+    rest = ranked.filter(F.col("_sub") > F.lit(cap)).withColumn("pos", F.lit(cap))
+    return leaders.unionByName(rest).drop("_salt", "_sub")
 
 
 def _rows_with_seconds(clicks: DataFrame, cfg: DetectorConfig, extra=None) -> DataFrame:
@@ -110,7 +123,7 @@ def _rows_with_seconds(clicks: DataFrame, cfg: DetectorConfig, extra=None) -> Da
     seconds = session_seconds(per_second_counts(valid), cfg)
     if extra is not None:
         seconds = extra(seconds)
-    return _with_position(valid).join(seconds.drop("clicks"), ["ip", "event_time"])
+    return _with_position(valid, cfg.min_clicks).join(seconds.drop("clicks"), ["ip", "event_time"])
 
 
 def _recent_seconds(per_sec: DataFrame, back: int, cfg: DetectorConfig) -> DataFrame:
@@ -146,7 +159,7 @@ def click_span(clicks: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFrame:
     if back == 0:
         return valid.select("event_id", "ip", "event_time", F.lit(0).cast("long").alias("diff_in_seconds"))
     seconds = _recent_seconds(per_second_counts(valid), back, cfg)
-    rows = _with_position(valid).join(seconds.select("ip", "event_time", "_hist"), ["ip", "event_time"])
+    rows = _with_position(valid, back).join(seconds.select("ip", "event_time", "_hist"), ["ip", "event_time"])
     need = F.lit(back) - F.col("pos")
     init = F.struct(F.lit(0).cast("long").alias("acc"), F.lit(None).cast("long").alias("sec"))
 

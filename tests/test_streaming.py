@@ -31,14 +31,14 @@ def stage(spark, source, clicks, first_offset):
 
 
 def run_batches(spark, name, batches):
-    """Stage each batch as its own file and run the detector one file per trigger."""
+    """Land each batch, then run the detector until it has consumed it: one micro-batch each."""
     root = new_work_dir(spark, name)
     source = f"{root}/source"
+    paths = det.DetectorPaths(root)
     offset = 0
     for clicks in batches:
         offset = stage(spark, source, clicks, offset)
-    paths = det.DetectorPaths(root)
-    det.run_detector(topic_file_stream(spark, source, 1), paths, DEFAULT)
+        det.run_detector(topic_file_stream(spark, source), paths, DEFAULT)
     return paths
 
 
@@ -52,7 +52,7 @@ def test_late_clicks_lose_closed_windows(spark):
     ]
     paths = run_batches(spark, "test_late", batches)
     log = det.read_window_log(spark, paths)
-    last = log.filter("batch_id = 4").groupBy("ip").count().collect()
+    last = log.filter(F.col("ip").isin("p", "q", "r", "s", "t")).groupBy("ip").count().collect()
     assert {r.ip: r["count"] for r in last} == {"r": 1, "s": 5, "t": 10}
     clicks = det.read_clicks(spark, paths)
     store = {r.offset: r.is_bot for r in det.labelled_store(clicks, log, DEFAULT, "any").collect()}
