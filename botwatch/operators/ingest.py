@@ -45,3 +45,11 @@ def wrap_envelope(line: Column) -> Column:
 def click_json_line() -> Column:
     """The generator's JSON line for a click: fields type, ip, event_time, url; nulls omitted."""
     return F.to_json(F.struct("type", "ip", "event_time", "url"))
+
+
+def write_click_lines(clicks: DataFrame, path: str) -> None:
+    """Append clicks as JSON lines in the generator's format to text files in ``path``.
+
+    Each run adds new files; files already in the folder are never rewritten.
+    """
+    clicks.select(click_json_line().alias("value")).write.mode("append").text(path)

@@ -152,6 +152,19 @@ def arrival_lag_by_minute(records: DataFrame) -> DataFrame:
     )
 
 
+def late_clicks_by_ip(records: DataFrame, lateness_seconds: int = 600) -> DataFrame:
+    """Per address: topic clicks, clicks arriving more than the lateness after their event
+    time, and the largest arrival lag, to find clients whose clocks or buffers skew detection."""
+    decoded = parse_clicks(records.select("timestamp", "value"))
+    valid = decoded.filter(F.col("ip").isNotNull() & valid_epoch("event_time"))
+    lag = F.floor(F.unix_micros("timestamp") / F.lit(1_000_000)).cast("long") - F.col("event_time")
+    return valid.groupBy("ip").agg(
+        F.count(F.lit(1)).alias("clicks"),
+        F.count_if(lag > F.lit(lateness_seconds)).alias("late_clicks"),
+        F.max(lag).alias("max_lag_seconds"),
+    )
+
+
 def lateness_profile(records: DataFrame, lateness_seconds: int = 600,
                      cfg: DetectorConfig = DEFAULT) -> DataFrame:
     """How far each valid topic click trails the event-time watermark when it arrives.

@@ -247,3 +247,23 @@ def session_bot_ips(clicks: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFra
         F.count(F.lit(1)).alias("clicks"),
     )
     return per_ip.filter(F.col("bot_clicks") > 0)
+
+
+def bot_session_lengths(clicks: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFrame:
+    """Per bot session: its ban interval, seconds of burst activity, clicks and bot clicks.
+
+    Shows how long bursts last and how much of each session the cool-down labels,
+    to tune ``block_seconds``.
+    """
+    labelled = label_clicks_sessions(clicks, cfg).dropDuplicates(["ip", "event_time", "event_id"])
+    per_session = labelled.filter(F.col("session") > 0).groupBy("ip", "session").agg(
+        F.min(F.when(F.col("any_active"), F.col("event_time"))).alias("_first"),
+        F.max(F.when(F.col("any_active"), F.col("event_time"))).alias("_last"),
+        F.count(F.lit(1)).alias("clicks"),
+        F.count_if(F.col("is_bot")).alias("bot_clicks"),
+    )
+    return per_session.filter(F.col("_first").isNotNull()).select(
+        F.col("ip").alias("bot_ip"), "session",
+        epoch_to_timestamp("_first").alias("banned_since"),
+        epoch_to_timestamp(F.col("_last") + F.lit(cfg.block_seconds)).alias("banned_due"),
+        (F.col("_last") - F.col("_first")).alias("active_seconds"), "clicks", "bot_clicks")

@@ -71,6 +71,16 @@ def window_verdicts(clicks: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFra
                     (F.col("request_num") >= F.lit(cfg.min_clicks)).alias("is_bot")))
 
 
+def distinct_verdicts(verdicts: DataFrame) -> DataFrame:
+    """Repeated (click, verdict) rows once: at most one true and one false row per click remain."""
+    return verdicts.select("event_id", "ip", "event_time", "is_bot").distinct()
+
+
+def collapse_verdicts(verdicts: DataFrame) -> DataFrame:
+    """One row per click, bot when any of its windows said so."""
+    return verdicts.groupBy("event_id", "ip", "event_time").agg(F.max("is_bot").alias("is_bot"))
+
+
 def _with_buckets(per_sec: DataFrame, cfg: DetectorConfig) -> DataFrame:
     """Assign each per-second row to its time bucket and, near an edge, to the neighbour.
 

@@ -129,3 +129,8 @@ def threshold_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def detector_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.detector_agreement(read_click_events(spark, tables_dir), DEFAULT)
+
+
+def bot_session_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per bot session of the burst rule: ban interval, active seconds, clicks and bot clicks."""
+    return sessions.bot_session_lengths(read_click_events(spark, tables_dir), DEFAULT)

@@ -54,6 +54,5 @@ def write_click_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     clicks = read_click_events(spark, tables_dir)
     out = clicks.select("event_id", ingest.click_json_line().alias("line"))
-    path = new_work_dir(spark, "click_log")
-    out.select("line").write.mode("append").text(path)
+    ingest.write_click_lines(clicks, new_work_dir(spark, "click_log"))
     return out

@@ -50,3 +50,8 @@ def lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reconcile_store_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.reconcile_store_counts(read_topic_records(spark, tables_dir),
                                           read_store_writes(spark, tables_dir))
+
+
+def late_clicks_by_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per address: topic clicks, clicks over ten minutes late on arrival, largest lag."""
+    return reports.late_clicks_by_ip(read_topic_records(spark, tables_dir))

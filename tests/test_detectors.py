@@ -157,3 +157,25 @@ def test_session_rule_matches_brute_force(spark, spec, min_clicks):
         assert starts == Counter((r["event_id"], r["start"]) for r in want)
         sess = Counter((r.event_id, r.session) for r in sessions.bot_sessions(df, cfg).collect())
         assert sess == Counter((r["event_id"], r["session"]) for r in want)
+
+
+def test_window_verdicts_collapse_to_the_fast_rule(spark):
+    rows = make_rows([("a", t // 2, 0, False) for t in range(70)] + [("b", 3, 3, False)])
+    df = clicks_df(spark, rows)
+    collapsed = {r.event_id: r.is_bot for r in windows.collapse_verdicts(windows.window_verdicts(df)).collect()}
+    fast = {r.event_id: r.is_bot for r in windows.detect_bots_windowed(df).collect()}
+    assert collapsed == fast
+    assert windows.distinct_verdicts(windows.window_verdicts(df)).groupBy("event_id").count().agg(
+        {"count": "max"}).first()[0] <= 2
+
+
+def test_generated_clicks_do_not_depend_on_partitioning(spark):
+    from botwatch.sources.generator import generate_clicks
+    a = generate_clicks(spark, 500, T0, seed=3, users=7, events_per_second=25)
+    b = generate_clicks(spark, 500, T0, seed=3, users=7, events_per_second=25).repartition(5)
+    assert sorted(a.collect()) == sorted(b.collect())
+    assert a.select("ip").distinct().count() <= 7
+    octets = [int(o) for r in a.select("ip").distinct().collect() for o in r.ip.split(".")]
+    assert min(octets) >= 4 and max(octets) <= 253
+    assert a.agg({"event_time": "max"}).first()[0] == T0 + 19
+    assert windows.detect_bots_windowed(a).filter("is_bot").count() > 0
