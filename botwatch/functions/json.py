@@ -8,7 +8,7 @@ every failure becomes null instead of an error. All of it runs JVM-side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Variant type names reported by schema_of_variant for a JSON string and for a
@@ -69,3 +69,16 @@ def click_fields(v: Column) -> dict[str, Column]:
 def clean_log_line(line: Column) -> Column:
     """A landed log line without one leading byte-order mark and trailing carriage returns."""
     return F.regexp_replace(F.regexp_replace(line, "^\ufeff", ""), "\r+$", "")
+
+
+def with_decoded(df: DataFrame, exprs: dict[str, Column], drop: list[str] | None = None) -> DataFrame:
+    """Add columns decoded once per row, even when later filters test them.
+
+    Catalyst pushes a filter below the projection that computes its columns and
+    inlines their expressions, which would re-run JSON parsing inside the filter.
+    Producing the decoded values through a one-row ``inline`` generator keeps
+    filters above it, so each row is parsed once.
+    """
+    drop = set(drop or []) | set(exprs)
+    keep = [c for c in df.columns if c not in drop]
+    return df.select(*keep, F.inline(F.array(F.struct(*[e.alias(n) for n, e in exprs.items()]))))

@@ -18,6 +18,7 @@ from botwatch.functions.json import (
     click_fields,
     field,
     has_integer_field,
+    with_decoded,
     has_string_field,
     is_object,
     json_kind,
@@ -73,10 +74,7 @@ def _with_click_variant(df: DataFrame, column: str = "value") -> DataFrame:
 def parse_clicks(df: DataFrame, column: str = "value") -> DataFrame:
     """Add the four click fields decoded from each record; bad input gives nulls."""
     decoded = _with_click_variant(df, column)
-    fields = click_fields(F.col("_click"))
-    for name, expr in fields.items():
-        decoded = decoded.withColumn(name, expr)
-    return decoded.drop("_text", "_env", "_pkind", "_click")
+    return with_decoded(decoded, click_fields(F.col("_click")), ["_text", "_env", "_pkind", "_click"])
 
 
 def with_datetime(df: DataFrame) -> DataFrame:
@@ -128,7 +126,7 @@ def quarantine_reason(df: DataFrame, column: str = "value") -> DataFrame:
         .when(~has_string_field(click, "ip"), F.lit("missing_ip"))
         .when(~event_time_ok, F.lit("bad_event_time"))
     )
-    return d.withColumn("reason", reason).drop("_text", "_env", "_pkind", "_click")
+    return with_decoded(d, {"reason": reason}, ["_text", "_env", "_pkind", "_click"])
 
 
 def decode_records(records: DataFrame, column: str = "value") -> DataFrame:
@@ -139,17 +137,18 @@ def decode_records(records: DataFrame, column: str = "value") -> DataFrame:
     """
     d = _with_click_variant(with_event_id(records), column)
     click = F.col("_click")
-    for name, expr in click_fields(click).items():
-        d = d.withColumn(name, expr)
+    envelope_ok = is_object(F.col("_env")) & (_payload_is_string() | _payload_is_object())
+    decoded = {**click_fields(click), "_envelope_ok": envelope_ok, "_click_ok": is_object(click)}
+    d = with_decoded(d, decoded, ["_text", "_env", "_pkind", "_click"])
     reason = (
         F.when(F.col(column).isNull(), F.lit("null_value"))
-        .when(~(is_object(F.col("_env")) & (_payload_is_string() | _payload_is_object())), F.lit("bad_envelope"))
-        .when(~is_object(click), F.lit("bad_payload"))
+        .when(~F.col("_envelope_ok"), F.lit("bad_envelope"))
+        .when(~F.col("_click_ok"), F.lit("bad_payload"))
         .when(F.col("ip").isNull(), F.lit("missing_ip"))
         .when(~valid_epoch("event_time"), F.lit("bad_event_time"))
     )
-    d = d.withColumn("reason", reason)
-    return with_datetime(d).drop("_text", "_env", "_pkind", "_click")
+    d = d.withColumn("reason", reason).drop("_envelope_ok", "_click_ok")
+    return with_datetime(d)
 
 
 def quarantine_bad_records(records: DataFrame) -> DataFrame:

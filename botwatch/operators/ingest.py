@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from botwatch.functions.json import clean_log_line, click_fields, parse_json_text
+from botwatch.functions.json import clean_log_line, click_fields, parse_json_text, with_decoded
 from botwatch.functions.time import epoch_to_timestamp, valid_click
 from botwatch.schemas import ENVELOPE_SCHEMA_JSON
 
@@ -25,10 +25,8 @@ def parse_log_lines(lines: DataFrame, column: str = "line") -> DataFrame:
     ignored. A line is valid when it has an address and a usable event time.
     """
     parsed = lines.withColumn("_obj", parse_json_text(clean_log_line(F.col(column))))
-    for name, expr in click_fields(F.col("_obj")).items():
-        parsed = parsed.withColumn(name, expr)
-    parsed = parsed.withColumn("datetime", epoch_to_timestamp("event_time"))
-    return parsed.withColumn("is_valid", valid_click()).drop("_obj")
+    parsed = with_decoded(parsed, click_fields(F.col("_obj")), ["_obj"])
+    return parsed.withColumn("datetime", epoch_to_timestamp("event_time")).withColumn("is_valid", valid_click())
 
 
 def wrap_envelope(line: Column) -> Column:
