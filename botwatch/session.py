@@ -10,9 +10,16 @@ from pyspark.sql import SparkSession
 _local_checkpoint_base: dict[int, str] = {}
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(app_name: str = "botwatch", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """A session configured for the click jobs: UTC, AQE with skew handling, no UI."""
+                  shuffle_partitions: int | None = None, rocksdb_state: bool = True) -> SparkSession:
+    """A session configured for the click jobs: UTC, AQE with skew handling, no UI.
+
+    Streaming window state is kept in RocksDB (off the JVM heap, spilling to local
+    disk and checkpointed incrementally) unless ``rocksdb_state`` is false.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -24,6 +31,8 @@ def build_session(app_name: str = "botwatch", master: str | None = None,
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
     )
+    if rocksdb_state:
+        builder = builder.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
