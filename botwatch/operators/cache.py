@@ -62,7 +62,7 @@ def active_bots(writes: DataFrame, as_of: Column, ttl_minutes: int = 10, expiry:
 
 def _write_points(writes: DataFrame) -> DataFrame:
     """Distinct writes reduced per (ip, written_at): best activity and number of writes."""
-    return (writes.dropDuplicates(["batch_id", "written_at", "ip", "last_bot_activity"])
+    return (writes.select("batch_id", "written_at", "ip", "last_bot_activity").distinct()
             .groupBy("ip", "written_at")
             .agg(F.max("last_bot_activity").alias("lba"), F.count(F.lit(1)).alias("n_writes")))
 

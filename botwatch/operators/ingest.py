@@ -13,8 +13,12 @@ LOG_CLICK_COLUMNS = ["log_file", "line_no", "type", "ip", "url", "event_time", "
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (log_file, line_no); a re-read line landed twice is kept once."""
-    return lines.dropDuplicates(["log_file", "line_no"])
+    """One row per (log_file, line_no); a re-read line landed twice is kept once.
+
+    Rows sharing (log_file, line_no) are copies, so a plain distinct (a hash
+    aggregation) de-duplicates them.
+    """
+    return lines.select("log_file", "line_no", "line").distinct()
 
 
 def parse_log_lines(lines: DataFrame, column: str = "line") -> DataFrame:

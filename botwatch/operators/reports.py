@@ -45,14 +45,14 @@ def top_clicking_ips(clicks: DataFrame, k: int = 20) -> DataFrame:
 
 def top_bot_ips(clicks: DataFrame, cfg: DetectorConfig = DEFAULT, k: int = 20) -> DataFrame:
     """The ``k`` addresses with the most distinct bot clicks under the window rule."""
-    labelled = distinct_clicks(label_clicks_windowed(clicks, cfg))
+    labelled = distinct_clicks(label_clicks_windowed(clicks, cfg).select("ip", "event_time", "event_id", "is_bot"))
     per_ip = labelled.filter("is_bot").groupBy("ip").agg(F.count(F.lit(1)).alias("bot_clicks"))
     return top_k(per_ip, k, [F.col("bot_clicks").desc(), F.col("ip").asc()], ["ip", "bot_clicks"])
 
 
 def bot_ips_windowed(clicks: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFrame:
     """Per bot address: clicks, bot_clicks and the first/last bot click as timestamps."""
-    labelled = distinct_clicks(label_clicks_windowed(clicks, cfg))
+    labelled = distinct_clicks(label_clicks_windowed(clicks, cfg).select("ip", "event_time", "event_id", "is_bot"))
     bot_t = F.when(F.col("is_bot"), F.col("event_time"))
     per_ip = labelled.groupBy("ip").agg(
         F.count(F.lit(1)).alias("clicks"),
@@ -67,7 +67,7 @@ def bot_ips_windowed(clicks: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFr
 
 def bot_traffic_by_minute(clicks: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFrame:
     """Per event-time minute: clicks, bot_clicks, ips and bot_ips."""
-    labelled = distinct_clicks(label_clicks_windowed(clicks, cfg))
+    labelled = distinct_clicks(label_clicks_windowed(clicks, cfg).select("ip", "event_time", "event_id", "is_bot"))
     per_ip_minute = labelled.groupBy(minute_start("event_time").alias("minute_start"), "ip").agg(
         F.count(F.lit(1)).alias("c"), F.count_if(F.col("is_bot")).alias("b"))
     return per_ip_minute.groupBy("minute_start").agg(
@@ -77,7 +77,8 @@ def bot_traffic_by_minute(clicks: DataFrame, cfg: DetectorConfig = DEFAULT) -> D
 
 def bot_clicks_by_type(clicks: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFrame:
     """Per click type as stored (null is its own row): clicks and bot_clicks."""
-    labelled = distinct_clicks(label_clicks_windowed(clicks, cfg))
+    labelled = distinct_clicks(label_clicks_windowed(clicks, cfg).select("type", "ip", "event_time", "event_id",
+                                                                        "is_bot"))
     return labelled.groupBy("type").agg(F.count(F.lit(1)).alias("clicks"),
                                         F.count_if(F.col("is_bot")).alias("bot_clicks"))
 
@@ -115,7 +116,7 @@ def threshold_sensitivity(clicks: DataFrame, cfg: DetectorConfig = DEFAULT,
     thresholds = thresholds or THRESHOLDS
     valid = valid_clicks(clicks)
     peaks = click_peaks(valid, cfg).select("ip", "event_time", "peak")
-    distinct_per_second = per_second_counts(valid.dropDuplicates(["ip", "event_time", "event_id"]))
+    distinct_per_second = per_second_counts(valid.select("ip", "event_time", "event_id").distinct())
     seconds = distinct_per_second.join(peaks, ["ip", "event_time"])
     ms = F.array(*[F.lit(int(m)) for m in thresholds])
     flagged = (seconds.select("ip", "clicks", "peak", F.explode(ms).alias("min_clicks"))

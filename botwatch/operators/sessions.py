@@ -216,8 +216,8 @@ def detect_bots_sessions(clicks: DataFrame, cfg: DetectorConfig = DEFAULT) -> Da
 
     Columns: event_id, type, ip, url, event_time, is_bot.
     """
-    labelled = label_clicks_sessions(clicks, cfg).dropDuplicates(["ip", "event_time", "event_id"])
-    return labelled.select("event_id", "type", "ip", "url", "event_time", "is_bot")
+    labelled = label_clicks_sessions(clicks, cfg).select("event_id", "type", "ip", "url", "event_time", "is_bot")
+    return labelled.distinct()
 
 
 def ban_intervals(clicks: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFrame:
@@ -240,7 +240,7 @@ def bans_active_at(bans: DataFrame, as_of) -> DataFrame:
 
 def session_bot_ips(clicks: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFrame:
     """Per address with a bot click: sessions found, distinct bot clicks, distinct clicks."""
-    labelled = label_clicks_sessions(clicks, cfg).dropDuplicates(["ip", "event_time", "event_id"])
+    labelled = label_clicks_sessions(clicks, cfg).select("ip", "event_time", "event_id", "session", "is_bot").distinct()
     per_ip = labelled.groupBy("ip").agg(
         F.max("session").alias("sessions"),
         F.count_if(F.col("is_bot")).alias("bot_clicks"),
@@ -255,7 +255,8 @@ def bot_session_lengths(clicks: DataFrame, cfg: DetectorConfig = DEFAULT) -> Dat
     Shows how long bursts last and how much of each session the cool-down labels,
     to tune ``block_seconds``.
     """
-    labelled = label_clicks_sessions(clicks, cfg).dropDuplicates(["ip", "event_time", "event_id"])
+    labelled = (label_clicks_sessions(clicks, cfg)
+                .select("ip", "event_time", "event_id", "session", "any_active", "is_bot").distinct())
     per_session = labelled.filter(F.col("session") > 0).groupBy("ip", "session").agg(
         F.min(F.when(F.col("any_active"), F.col("event_time"))).alias("_first"),
         F.max(F.when(F.col("any_active"), F.col("event_time"))).alias("_last"),

@@ -152,8 +152,13 @@ def label_clicks_windowed(clicks: DataFrame, cfg: DetectorConfig = DEFAULT) -> D
 
 
 def distinct_clicks(labelled: DataFrame) -> DataFrame:
-    """One row per click id; copies of a click share ip and event_time."""
-    return labelled.dropDuplicates(["ip", "event_time", "event_id"])
+    """One row per click id.
+
+    Copies of a click are identical in every column, so a distinct over the rows
+    is the same as one over click ids, and plans as a hash aggregation with
+    map-side de-duplication.
+    """
+    return labelled.distinct()
 
 
 def detect_bots_windowed(clicks: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFrame:
@@ -162,8 +167,8 @@ def detect_bots_windowed(clicks: DataFrame, cfg: DetectorConfig = DEFAULT) -> Da
     Columns: event_id, type, ip, url, event_time, is_bot. Rows without an address
     or a usable time are ignored; repeated rows count in windows but appear once.
     """
-    labelled = distinct_clicks(label_clicks_windowed(clicks, cfg))
-    return labelled.select("event_id", "type", "ip", "url", "event_time", "is_bot")
+    labelled = label_clicks_windowed(clicks, cfg).select("event_id", "type", "ip", "url", "event_time", "is_bot")
+    return distinct_clicks(labelled)
 
 
 def peak_window_rate(clicks: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFrame:
