@@ -34,7 +34,7 @@ def run_batches(spark, name, batches):
     """Land each batch, then run the detector until it has consumed it: one micro-batch each."""
     root = new_work_dir(spark, name)
     source = f"{root}/source"
-    paths = det.DetectorPaths(root)
+    paths = det.DetectorPaths.under(root)
     offset = 0
     for clicks in batches:
         offset = stage(spark, source, clicks, offset)
@@ -77,10 +77,10 @@ def test_restart_resumes_and_matches_one_run(spark):
     half = len(clicks) // 2
     one = new_work_dir(spark, "test_one_run")
     stage(spark, f"{one}/source", clicks, 0)
-    p1 = det.DetectorPaths(one)
+    p1 = det.DetectorPaths.under(one)
     det.run_detector(topic_file_stream(spark, f"{one}/source"), p1, DEFAULT)
     two = new_work_dir(spark, "test_restart")
-    p2 = det.DetectorPaths(two)
+    p2 = det.DetectorPaths.under(two)
     stage(spark, f"{two}/source", clicks[:half], 0)
     det.run_detector(topic_file_stream(spark, f"{two}/source"), p2, DEFAULT)
     stage(spark, f"{two}/source", clicks[half:], half)
@@ -165,3 +165,18 @@ def test_click_log_lines_round_trip(spark):
     parsed = ingest.parse_log_lines(out).collect()
     assert [(r.type, r.ip, r.url, r.event_time) for r in sorted(parsed, key=lambda r: r.event_id)] == \
         [(t, i, u, e) for _, t, i, u, e in rows]
+
+
+def test_stream_entry_point_with_separate_locations(spark):
+    root = new_work_dir(spark, "test_entry_point")
+    stage(spark, f"{root}/source", [("a", 0)] * 25 + [("b", 1)], 0)
+    queries = det.detect_bots_stream(topic_file_stream(spark, f"{root}/source"), f"{root}/store", f"{root}/cache",
+                                     f"{root}/ckpt", ttl_minutes=10, processing_time=None, available_now=True,
+                                     clock="event_time")
+    for q in queries:
+        q.awaitTermination()
+    paths = det.DetectorPaths(f"{root}/store", f"{root}/cache", f"{root}/ckpt")
+    store = det.labelled_store(det.read_clicks(spark, paths), det.read_window_log(spark, paths))
+    assert store.filter("is_bot").count() == 25 and store.count() == 26
+    cached = det.BotCache(spark, paths.cache).writes().collect()
+    assert [r.ip for r in cached] == ["a"]
