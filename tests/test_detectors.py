@@ -179,3 +179,20 @@ def test_generated_clicks_do_not_depend_on_partitioning(spark):
     assert min(octets) >= 4 and max(octets) <= 253
     assert a.agg({"event_time": "max"}).first()[0] == T0 + 19
     assert windows.detect_bots_windowed(a).filter("is_bot").count() > 0
+
+
+def test_busy_second_positions_match_brute_force(spark):
+    # One address fires 700 clicks (with repeated rows) in one second amid slower traffic.
+    rows = [{"event_id": f"s{i:03d}", "ip": "h", "event_time": T0 + (i % 9)} for i in range(30)]
+    rows += [{"event_id": f"b{i:04d}", "ip": "h", "event_time": T0 + 9} for i in range(700)]
+    rows += [{"event_id": f"b{i:04d}", "ip": "h", "event_time": T0 + 9} for i in range(0, 700, 50)]
+    rows += [{"event_id": f"t{i:03d}", "ip": "h", "event_time": T0 + 10 + i} for i in range(15)]
+    rows += [{"event_id": f"g{i:04d}", "ip": "g", "event_time": T0 + 5} for i in range(400)]
+    df = clicks_df(spark, rows)
+    want = brute.sessions(rows)
+    act = Counter((r.event_id, r.is_bot_activity) for r in sessions.flag_bot_activity(df).collect())
+    assert act == Counter((r["event_id"], r["act"]) for r in want)
+    span = Counter((r.event_id, r.diff_in_seconds) for r in sessions.click_span(df).collect())
+    assert span == Counter((r["event_id"], r["diff"]) for r in want)
+    starts = Counter((r.event_id, r.start) for r in sessions.bot_session_starts(df).collect())
+    assert starts == Counter((r["event_id"], r["start"]) for r in want)
