@@ -180,3 +180,23 @@ def test_stream_entry_point_with_separate_locations(spark):
     assert store.filter("is_bot").count() == 25 and store.count() == 26
     cached = det.BotCache(spark, paths.cache).writes().collect()
     assert [r.ip for r in cached] == ["a"]
+
+
+def test_compacting_the_window_log_keeps_both_readings(spark):
+    batches = [[("a", 0)] * 19 + [("a", 9)], [("a", 10)], [("a", 11)] * 5, [("b", 12)] * 21]
+    paths = run_batches(spark, "test_compact", batches[:3])
+
+    def readings():
+        clicks, log = det.read_clicks(spark, paths), det.read_window_log(spark, paths)
+        return [sorted((r.offset, r.is_bot) for r in det.labelled_store(clicks, log, DEFAULT, m).collect())
+                for m in ("any", "last")]
+
+    before = readings()
+    last_batch = det.read_window_log(spark, paths).agg(F.max("batch_id")).first()[0]
+    det.compact_window_log(spark, paths, last_batch)
+    assert readings() == before
+    stage(spark, f"{paths.store.rsplit('/', 1)[0]}/source", batches[3], 26)
+    det.run_detector(topic_file_stream(spark, f"{paths.store.rsplit('/', 1)[0]}/source"), paths, DEFAULT)
+    after = readings()
+    assert after[0][:26] == before[0]
+    assert sum(b for _, b in after[0][26:]) == 21
