@@ -84,12 +84,25 @@ def bot_clicks_by_type(clicks: DataFrame, cfg: DetectorConfig = DEFAULT) -> Data
 
 
 def approx_distinct_ips_per_minute(clicks: DataFrame, cfg: DetectorConfig = DEFAULT,
-                                   rsd: float = 0.01) -> DataFrame:
-    """Per event-time minute: HyperLogLog estimates of distinct addresses and bot addresses."""
-    labelled = label_clicks_windowed(clicks, cfg)
-    return labelled.groupBy(minute_start("event_time").alias("minute_start")).agg(
-        F.approx_count_distinct("ip", rsd).cast("double").alias("ips_estimate"),
-        F.approx_count_distinct(F.when(F.col("is_bot"), F.col("ip")), rsd).cast("double").alias("bot_ips_estimate"))
+                                   sketch_rsd: float | None = None) -> DataFrame:
+    """Per event-time minute: distinct addresses and distinct bot addresses, for a live dashboard.
+
+    By default the counts come from distinct (minute, address) pairs: two
+    map-side-combined aggregations, as cheap as a sketch at this grain, with no
+    estimation error. A HyperLogLog sketch cannot promise a small relative error
+    for quiet minutes (one register collision among 16 addresses is already 6%);
+    pass ``sketch_rsd`` to use one anyway when minutes hold millions of addresses.
+    """
+    labelled = label_clicks_windowed(clicks, cfg).select(minute_start("event_time").alias("minute_start"),
+                                                         "ip", "is_bot")
+    if sketch_rsd is not None:
+        return labelled.groupBy("minute_start").agg(
+            F.approx_count_distinct("ip", sketch_rsd).cast("double").alias("ips_estimate"),
+            F.approx_count_distinct(F.when(F.col("is_bot"), F.col("ip")), sketch_rsd).cast("double")
+            .alias("bot_ips_estimate"))
+    pairs = labelled.groupBy("minute_start", "ip").agg(F.max("is_bot").alias("bot"))
+    return pairs.groupBy("minute_start").agg(F.count(F.lit(1)).cast("double").alias("ips_estimate"),
+                                             F.count_if(F.col("bot")).cast("double").alias("bot_ips_estimate"))
 
 
 def approx_peak_rate_quantiles(clicks: DataFrame, cfg: DetectorConfig = DEFAULT,
