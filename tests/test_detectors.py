@@ -196,3 +196,18 @@ def test_busy_second_positions_match_brute_force(spark):
     assert span == Counter((r["event_id"], r["diff"]) for r in want)
     starts = Counter((r.event_id, r.start) for r in sessions.bot_session_starts(df).collect())
     assert starts == Counter((r["event_id"], r["start"]) for r in want)
+
+
+@settings(max_examples=8, deadline=None)
+@given(click_rows)
+def test_session_bot_exactly_inside_a_ban(spark, spec):
+    rows = make_rows(spec)
+    df = clicks_df(spark, rows)
+    cfg = DetectorConfig(min_clicks=4, max_span_seconds=3, block_seconds=2, bucket_seconds=20)
+    bans = {}
+    for r in sessions.ban_intervals(df, cfg).collect():
+        bans.setdefault(r.bot_ip, []).append((r.banned_since.timestamp(), r.banned_due.timestamp()))
+    for r in sessions.detect_bots_sessions(df, cfg).collect():
+        t = r.event_time - T0 + 0.0
+        inside = any(lo - T0 <= t <= hi - T0 for lo, hi in bans.get(r.ip, []))
+        assert r.is_bot == inside, r
