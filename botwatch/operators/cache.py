@@ -33,11 +33,15 @@ def fresh_bot_clicks(labelled: DataFrame, now: Column, ttl_minutes: int = 10) ->
     return labelled.filter(F.col("is_bot") & (F.col("event_time") + F.lit(60 * ttl_minutes) > now))
 
 
+def last_bot_activity(labelled: DataFrame) -> DataFrame:
+    """Latest bot click per address: ip, last_bot_activity (timestamp)."""
+    bots = labelled.filter(F.col("is_bot"))
+    return bots.groupBy("ip").agg(epoch_to_timestamp(F.max("event_time")).alias("last_bot_activity"))
+
+
 def bot_cache_update(labelled: DataFrame, now: Column, ttl_minutes: int = 10) -> DataFrame:
     """The entries one cache write makes: ip and its latest fresh bot click as a timestamp."""
-    fresh = fresh_bot_clicks(labelled, now, ttl_minutes)
-    latest = fresh.groupBy("ip").agg(F.max("event_time").alias("_t"))
-    return latest.select("ip", epoch_to_timestamp("_t").alias("last_bot_activity"))
+    return last_bot_activity(fresh_bot_clicks(labelled, now, ttl_minutes))
 
 
 def active_bots(writes: DataFrame, as_of: Column, ttl_minutes: int = 10, expiry: str = "event_time") -> DataFrame:

@@ -200,3 +200,12 @@ def test_compacting_the_window_log_keeps_both_readings(spark):
     after = readings()
     assert after[0][:26] == before[0]
     assert sum(b for _, b in after[0][26:]) == 21
+
+
+def test_landed_folder_reads_as_a_table(spark):
+    from botwatch.streaming.sources import read_click_lines
+    root = new_work_dir(spark, "test_landed_table")
+    land_click_log(log_lines(spark), f"{root}/landing")
+    got = sorted((r.log_file, r.line_no, r.line) for r in read_click_lines(spark, f"{root}/landing").collect())
+    want = sorted({(r.log_file, r.line_no, r.line) for r in log_lines(spark).collect()})
+    assert got == want
