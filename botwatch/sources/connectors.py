@@ -1,0 +1,33 @@
+"""Writers for external key-value stores, for deployments that keep the original sinks.
+
+These are thin wrappers over the Spark connectors for Cassandra and Redis. They
+need the connector jars and reachable servers, neither of which this library
+ships or tests; the Parquet event store and bot cache are the tested sinks.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from botwatch.schemas import STORE_KEY
+
+CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
+REDIS_FORMAT = "org.apache.spark.sql.redis"
+
+
+def write_event_store_cassandra(labelled: DataFrame, keyspace: str, table: str,
+                                consistency: str = "ONE") -> None:
+    """Upsert labelled clicks into a Cassandra table keyed by (ip, event_time, event_id)."""
+    (labelled.select(*STORE_KEY, "type", "url", "is_bot").write.format(CASSANDRA_FORMAT)
+     .options(keyspace=keyspace, table=table)
+     .option("spark.cassandra.output.consistency.level", consistency)
+     .mode("append").save())
+
+
+def write_bot_cache_redis(entries: DataFrame, host: str, port: int = 6379, table: str = "bots",
+                          ttl_minutes: int = 10) -> None:
+    """Write (ip, last_bot_activity) entries to Redis, one key per address, expiring after the TTL."""
+    (entries.select("ip", "last_bot_activity").write.format(REDIS_FORMAT)
+     .option("host", host).option("port", str(port)).option("table", table)
+     .option("key.column", "ip").option("ttl", str(60 * ttl_minutes))
+     .mode("append").save())
