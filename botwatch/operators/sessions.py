@@ -7,12 +7,13 @@ click of that second joins the session. A click is a bot click when its
 session's last burst click is at most ``block_seconds`` before it.
 
 Everything except a click's position inside its own second depends only on
-per-second counts, so the rule runs on the per-second series of each address
-(bounded by the time span, not by how many clicks an address sends). With
-``P`` = clicks in the ``max_span_seconds`` before second ``t`` and ``k =
-max(0, min_clicks - 1 - P)``, the first ``k`` clicks of second ``t`` are
-inactive and the rest are active. Positions inside a second are only needed
-for the row-level reports, and only the first ``min_clicks - 1`` matter.
+per-second counts, so the rule runs on per-second series (bounded by the time
+span, not by how many clicks an address sends). With ``P`` = clicks in the
+``max_span_seconds`` before second ``t`` and ``k = max(0, min_clicks - 1 - P)``,
+the first ``k`` clicks of second ``t`` are inactive and the rest are active.
+The series is cut into time buckets per address (see ``_starts_by_bucket``), so
+no task holds one address's whole history. Positions inside a second are only
+needed for the row-level reports, and only the first ``min_clicks - 1`` matter.
 """
 
 from __future__ import annotations
