@@ -64,6 +64,17 @@ def active_bots(writes: DataFrame, as_of: Column, ttl_minutes: int = 10, expiry:
     raise ValueError("expiry must be 'event_time' or 'write_time'")
 
 
+def cache_write_delay(writes: DataFrame) -> DataFrame:
+    """Per cache batch: entries written and the delay from bot activity to the write, in seconds."""
+    delay = (F.unix_micros("written_at") - F.unix_micros("last_bot_activity")) / F.lit(1_000_000)
+    return writes.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.min(delay).alias("min_delay_seconds"),
+        F.avg(delay).alias("avg_delay_seconds"),
+        F.max(delay).alias("max_delay_seconds"),
+    )
+
+
 def _write_points(writes: DataFrame) -> DataFrame:
     """Distinct writes reduced per (ip, written_at): best activity and number of writes."""
     return (writes.select("batch_id", "written_at", "ip", "last_bot_activity").distinct()

@@ -115,6 +115,22 @@ def sink_row_counts(writes: DataFrame) -> DataFrame:
                     F.coalesce(F.col("cache_ips"), F.lit(0)).alias("cache_ips")))
 
 
+def store_write_amplification(writes: DataFrame) -> DataFrame:
+    """Per batch: distinct keys written, keys written for the first time and keys rewritten.
+
+    Update-mode window output re-emits every click of a touched window, so a
+    click key is written many times; this shows the cost per micro-batch.
+    """
+    keys = writes.select("batch_id", *STORE_KEY).distinct()
+    first = keys.groupBy(*STORE_KEY).agg(F.min("batch_id").alias("_first"))
+    tagged = keys.join(first, STORE_KEY)
+    return tagged.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("keys"),
+        F.count_if(F.col("batch_id") == F.col("_first")).alias("new_keys"),
+        F.count_if(F.col("batch_id") > F.col("_first")).alias("rewritten_keys"),
+    )
+
+
 class EventStore:
     """An event store kept as Parquet: a write log merged on read.
 

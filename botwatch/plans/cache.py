@@ -45,3 +45,8 @@ def fresh_bot_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     labelled = read_store_writes(spark, tables_dir)
     now = labelled.select(F.max("event_time")).scalar()
     return cache.fresh_bot_clicks(labelled, now, 10).select("batch_id", "ip", "event_time", "event_id")
+
+
+def cache_write_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cache batch: entries and the delay from bot activity to the cache write."""
+    return cache.cache_write_delay(read_cache_writes(spark, tables_dir))

@@ -68,3 +68,8 @@ def backfill(es: "store.EventStore", clicks: DataFrame) -> DataFrame:
     last = es.writes().agg(F.max("batch_id")).first()[0]
     es.write_batch(labelled, -1 if last is None else int(last) + 1)
     return es.read("any")
+
+
+def store_write_amplification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store batch: keys written, first-time keys and rewritten keys."""
+    return store.store_write_amplification(read_store_writes(spark, tables_dir))
