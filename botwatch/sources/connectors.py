@@ -1,4 +1,4 @@
-"""Writers for external key-value stores, for deployments that keep the original sinks.
+"""Writers for deployments that keep the event store in Cassandra and the bot cache in Redis.
 
 These are thin wrappers over the Spark connectors for Cassandra and Redis. They
 need the connector jars and reachable servers, neither of which this library

@@ -1,8 +1,8 @@
 """Synthetic click tables built on Spark, for load tests and demos.
 
 Each row draws its address uniformly from a pool of ``users`` addresses whose
-four octets lie in 4..253, as the original traffic generator does; time
-advances one second every ``events_per_second`` rows. Draws are hashes of
+four octets lie in 4..253; time advances one second every
+``events_per_second`` rows. Draws are hashes of
 (seed, row id), so the table is the same for any partitioning.
 """
 
