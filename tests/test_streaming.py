@@ -209,3 +209,22 @@ def test_landed_folder_reads_as_a_table(spark):
     got = sorted((r.log_file, r.line_no, r.line) for r in read_click_lines(spark, f"{root}/landing").collect())
     want = sorted({(r.log_file, r.line_no, r.line) for r in log_lines(spark).collect()})
     assert got == want
+
+
+def test_window_log_compacts_itself_without_changing_the_store(spark):
+    batches = [[("a", 0)] * 19 + [("a", 9)], [("a", 10)], [("a", 11)] * 5, [("b", 12)] * 21]
+    plain = run_batches(spark, "test_no_compaction", batches)
+    root = new_work_dir(spark, "test_self_compaction")
+    paths = det.DetectorPaths.under(root)
+    offset = 0
+    for clicks in batches:
+        offset = stage(spark, f"{root}/source", clicks, offset)
+        det.run_detector(topic_file_stream(spark, f"{root}/source"), paths, DEFAULT, compact_every=2)
+
+    def readings(p):
+        c, log = det.read_clicks(spark, p), det.read_window_log(spark, p)
+        return [sorted((r.offset, r.is_bot) for r in det.labelled_store(c, log, DEFAULT, m).collect())
+                for m in ("any", "last")]
+
+    assert stream_logs.read_batches(spark, paths.window_segments).count() > 0
+    assert readings(paths) == readings(plain)
