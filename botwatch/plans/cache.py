@@ -26,10 +26,12 @@ def active_bots_write_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def active_bots_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active cached addresses at the end of every minute, with event-time expiry."""
     return cache.active_bots_timeline(read_cache_writes(spark, tables_dir), 10)
 
 
 def cache_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per address, each stretch it stayed in the bot cache, with entry and eviction times."""
     return cache.cache_episodes(read_cache_writes(spark, tables_dir), 10)
 
 

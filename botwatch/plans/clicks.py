@@ -58,26 +58,32 @@ def peak_window_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def click_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per click, seconds since its address's click 19 places earlier, the burst rule's measure."""
     return sessions.click_span(read_click_events(spark, tables_dir), DEFAULT)
 
 
 def flag_bot_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per click, whether it ends 20 clicks of its address within 10 seconds."""
     return sessions.flag_bot_activity(read_click_events(spark, tables_dir), DEFAULT)
 
 
 def bot_session_starts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per click, 1 where an address's burst activity switches on, else 0."""
     return sessions.bot_session_starts(read_click_events(spark, tables_dir), DEFAULT)
 
 
 def bot_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per click, its bot session number: 0 before the first burst, then one more per burst."""
     return sessions.bot_sessions(read_click_events(spark, tables_dir), DEFAULT)
 
 
 def session_last_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per click, its session and the session's latest burst-active time."""
     return sessions.session_last_activity(read_click_events(spark, tables_dir), DEFAULT)
 
 
 def ban_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One ban per bot session: first burst-active click to five seconds after the last."""
     return sessions.ban_intervals(read_click_events(spark, tables_dir), DEFAULT)
 
 
@@ -92,42 +98,52 @@ def bans_active_at(spark: SparkSession, tables_dir: str, as_of: int | None = Non
 
 
 def session_bot_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per address with a bot click: sessions found, bot clicks and clicks (burst rule)."""
     return sessions.session_bot_ips(read_click_events(spark, tables_dir), DEFAULT)
 
 
 def top_clicking_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty addresses with the most clicks and their share, to spot hot keys and proxies."""
     return reports.top_clicking_ips(read_click_events(spark, tables_dir), 20)
 
 
 def top_bot_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty addresses with the most bot clicks under the window rule."""
     return reports.top_bot_ips(read_click_events(spark, tables_dir), DEFAULT, 20)
 
 
 def bot_ips_windowed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per bot address: clicks, bot clicks and the span of its bot activity (window rule)."""
     return reports.bot_ips_windowed(read_click_events(spark, tables_dir), DEFAULT)
 
 
 def bot_traffic_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event-time minute: clicks, bot clicks, addresses and bot addresses."""
     return reports.bot_traffic_by_minute(read_click_events(spark, tables_dir), DEFAULT)
 
 
 def bot_clicks_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks and bot clicks per stored click type; every type counts toward detection."""
     return reports.bot_clicks_by_type(read_click_events(spark, tables_dir), DEFAULT)
 
 
 def approx_distinct_ips_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per minute, distinct addresses and distinct bot addresses for a live dashboard."""
     return reports.approx_distinct_ips_per_minute(read_click_events(spark, tables_dir), DEFAULT)
 
 
 def approx_peak_rate_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantiles over addresses of each one's busiest 10-second count, to place the threshold."""
     return reports.approx_peak_rate_quantiles(read_click_events(spark, tables_dir), DEFAULT)
 
 
 def threshold_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bot clicks and addresses flagged at thresholds 5 to 50 (and 21), to choose the threshold."""
     return reports.threshold_sensitivity(read_click_events(spark, tables_dir), DEFAULT)
 
 
 def detector_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct clicks per (window rule, burst rule) verdict pair, where the detectors disagree."""
     return reports.detector_agreement(read_click_events(spark, tables_dir), DEFAULT)
 
 

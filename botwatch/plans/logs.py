@@ -11,6 +11,7 @@ from botwatch.sources.tables import read_click_events, read_click_log_lines
 
 
 def click_log_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed log file: lines, valid and invalid lines, rows landed twice, CRLF lines."""
     return reports.click_log_validation_report(read_click_log_lines(spark, tables_dir))
 
 

@@ -15,10 +15,12 @@ DEFAULT_HISTORY_IP = "203.0.113.77"
 
 
 def merge_event_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event store read back from its write log: one row per click key, bot if any write said so."""
     return store.merge_event_store(read_store_writes(spark, tables_dir))
 
 
 def merge_event_store_last(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event store as overwrites leave it: the latest batch's verdict per key."""
     return store.merge_event_store_last(read_store_writes(spark, tables_dir))
 
 
@@ -31,10 +33,12 @@ def compact_event_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def store_verdict_reversals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored clicks whose verdict was true once and later overwritten by false."""
     return store.store_verdict_reversals(read_store_writes(spark, tables_dir))
 
 
 def sink_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per micro-batch of the store log: rows for the store, bot rows and addresses for the cache."""
     return store.sink_row_counts(read_store_writes(spark, tables_dir))
 
 

@@ -40,14 +40,17 @@ def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def arrival_lag_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per broker minute: records, valid clicks, clicks over ten minutes late and clicks from the future."""
     return reports.arrival_lag_by_minute(read_topic_records(spark, tables_dir))
 
 
 def lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic click, how far it trails the watermark on arrival and how many windows that closes."""
     return reports.lateness_profile(read_topic_records(spark, tables_dir))
 
 
 def reconcile_store_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic records ingested against distinct keys in the event store, the loss check."""
     return reports.reconcile_store_counts(read_topic_records(spark, tables_dir),
                                           read_store_writes(spark, tables_dir))
 
