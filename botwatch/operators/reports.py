@@ -108,7 +108,7 @@ def approx_distinct_ips_per_minute(clicks: DataFrame, cfg: DetectorConfig = DEFA
 def approx_peak_rate_quantiles(clicks: DataFrame, cfg: DetectorConfig = DEFAULT,
                                quantiles=(0.5, 0.9, 0.99, 0.999), accuracy: int = 10000) -> DataFrame:
     """Approximate quantiles over addresses of each address's busiest window count."""
-    peaks = sliding_window_counts(clicks, cfg).groupBy("ip").agg(F.max("request_num").alias("peak"))
+    peaks = click_peaks(clicks, cfg).groupBy("ip").agg(F.max("peak").alias("peak"))
     qs = list(quantiles)
     agg = peaks.agg(F.percentile_approx("peak", qs, accuracy).alias("_v"))
     return agg.select(F.inline(F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"),

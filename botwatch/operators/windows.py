@@ -172,12 +172,35 @@ def detect_bots_windowed(clicks: DataFrame, cfg: DetectorConfig = DEFAULT) -> Da
 
 
 def peak_window_rate(clicks: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFrame:
-    """Per address: clicks, its busiest window's count and that window's smallest start."""
+    """Per address: clicks, its busiest window's count and that window's smallest start.
+
+    With a one-second slide, any window can be slid right to start on a click
+    second ``u`` without losing members; the windows with the same members as
+    ``[u, u + w)`` start anywhere after the previous click second and no earlier
+    than the last click of ``[u, u + w)`` minus ``w - 1``. So the busiest window
+    and its smallest start come from the same bucketed range frames as the
+    detector. Other slides enumerate windows from per-second counts.
+    """
     valid = valid_clicks(clicks)
-    totals = valid.groupBy("ip").agg(F.count(F.lit(1)).alias("clicks"))
-    windows = sliding_window_counts(valid, cfg)
-    best = windows.groupBy("ip").agg(F.min(F.struct((-F.col("request_num")).alias("neg"),
-                                                    F.col("window_start").alias("start"))).alias("_b"))
-    return (totals.join(best, "ip")
-            .select("ip", "clicks", (-F.col("_b.neg")).alias("peak_clicks"),
-                    F.col("_b.start").alias("peak_window_start")))
+    if cfg.slide_seconds != 1:
+        totals = valid.groupBy("ip").agg(F.count(F.lit(1)).alias("clicks"))
+        windows = sliding_window_counts(valid, cfg)
+        best = windows.groupBy("ip").agg(F.min(F.struct((-F.col("request_num")).alias("neg"),
+                                                        F.col("window_start").alias("start"))).alias("_b"))
+        return (totals.join(best, "ip")
+                .select("ip", "clicks", (-F.col("_b.neg")).alias("peak_clicks"),
+                        F.col("_b.start").alias("peak_window_start")))
+    w = cfg.window_seconds
+    spec = Window.partitionBy("ip", "bucket").orderBy("event_time")
+    b = _with_buckets(per_second_counts(valid), cfg)
+    b = (b.withColumn("_w", F.sum("clicks").over(spec.rangeBetween(0, w - 1)))
+         .withColumn("_last", F.max("event_time").over(spec.rangeBetween(0, w - 1)))
+         .withColumn("_prev", F.lag("event_time", 1).over(spec)))
+    start = F.greatest(F.coalesce(F.col("_prev") + 1, F.col("event_time") - F.lit(w - 1)),
+                       F.col("_last") - F.lit(w - 1))
+    core = b.filter("core").select("ip", "clicks", "_w", start.alias("_start"))
+    best = core.groupBy("ip").agg(
+        F.sum("clicks").alias("clicks"),
+        F.min(F.struct((-F.col("_w")).alias("neg"), F.col("_start").alias("start"))).alias("_b"))
+    return best.select("ip", "clicks", (-F.col("_b.neg")).alias("peak_clicks"),
+                       F.col("_b.start").alias("peak_window_start"))

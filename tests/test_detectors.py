@@ -211,3 +211,19 @@ def test_session_bot_exactly_inside_a_ban(spark, spec):
         t = r.event_time - T0 + 0.0
         inside = any(lo - T0 <= t <= hi - T0 for lo, hi in bans.get(r.ip, []))
         assert r.is_bot == inside, r
+
+
+@settings(max_examples=10, deadline=None)
+@given(click_rows)
+def test_peak_window_rate_matches_brute_force(spark, spec):
+    rows = make_rows(spec)
+    df = clicks_df(spark, rows)
+    want = {}
+    for ip in {r["ip"] for r in brute.valid(rows)}:
+        times = [r["event_time"] for r in brute.valid(rows) if r["ip"] == ip]
+        counts = {s: sum(s <= t < s + 10 for t in times) for s in range(min(times) - 9, max(times) + 1)}
+        peak = max(counts.values())
+        want[ip] = (len(times), peak, min(s for s, n in counts.items() if n == peak))
+    for cfg in (DetectorConfig(bucket_seconds=20), DetectorConfig()):
+        got = {r.ip: (r.clicks, r.peak_clicks, r.peak_window_start) for r in windows.peak_window_rate(df, cfg).collect()}
+        assert got == want
