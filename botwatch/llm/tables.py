@@ -1,4 +1,4 @@
-"""Intermediate tables in the shared working folder, and Arrow stages over rows."""
+"""Intermediate tables in the shared working folder, Arrow stages, and linked groups."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from botwatch.session import new_work_dir
 
@@ -22,6 +23,13 @@ def saved(df: DataFrame, name: str, codec: str = "zstd") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def arrow_schema(ddl: str) -> pa.Schema:
+    from pyspark.sql.pandas.types import to_arrow_schema
+    from pyspark.sql.types import _parse_datatype_string
+
+    return to_arrow_schema(_parse_datatype_string(ddl))
+
+
 def map_batches(df: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]],
                 schema: str) -> DataFrame:
     """Run ``task`` over each partition's Arrow batches.
@@ -29,10 +37,7 @@ def map_batches(df: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterab
     ``task`` gets the iterator of batches and yields dicts of column name to list
     or array; ``schema`` (DDL) names the result's columns and types.
     """
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import _parse_datatype_string
-
-    out = to_arrow_schema(_parse_datatype_string(schema))
+    out = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in task(batches):
@@ -40,3 +45,35 @@ def map_batches(df: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterab
                 [pa.array(columns[f.name], type=f.type) for f in out], schema=out)
 
     return df.mapInArrow(run, schema)
+
+
+def linked_groups(links: DataFrame, max_rounds: int = 50) -> DataFrame:
+    """Connected components of ``links`` (a, b): one row (id, component_id) per linked id.
+
+    ``component_id`` is the smallest id reachable. Alternating star contraction:
+    each round points every id's larger neighbours, then its smaller ones, at its
+    smallest neighbour, which takes a logarithmic number of rounds. Each round is
+    a written table. Ids without links, nulls and self-links give no row.
+    """
+    edges = links.where("a <> b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct()
+    edges = saved(edges, "links")
+    before = None
+    for _ in range(max_rounds):
+        both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).union(edges.select("lo", "hi"))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        large = (both.where("v > u").join(least, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo"))
+                 .where("hi <> lo").distinct())
+        least = large.groupBy("hi").agg(F.min("lo").alias("m"))
+        small = (large.join(least, "hi").select(F.explode(F.array(
+            F.struct(F.col("hi").alias("hi"), F.col("m").alias("lo")),
+            F.struct(F.col("lo").alias("hi"), F.col("m").alias("lo")))).alias("e"))
+            .select("e.*").where("hi <> lo").distinct())
+        edges = saved(small, "links")
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
+        if now == before:
+            break
+        before = now
+    else:
+        raise RuntimeError(f"linked groups did not settle in {max_rounds} rounds")
+    return edges.select(F.col("hi").alias("id"), F.col("lo").alias("component_id")).union(
+        edges.select("lo", "lo").distinct())
