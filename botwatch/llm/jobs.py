@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from botwatch.llm import packing, secrets
+from botwatch.llm import language, packing, quality, secrets
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -26,3 +27,25 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts and places of the credentials in each document."""
     return secrets.digest(secrets.scan(table(spark, sf_dir, "documents")))
+
+
+def held_out() -> Column:
+    """The quarter of the documents that no classifier learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def with_held_out(scores: DataFrame) -> DataFrame:
+    return scores.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"),
+                         *[c for c in scores.columns if c != "doc_id"])
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of each document, learned from the documents that aren't held out."""
+    docs = table(spark, sf_dir, "documents")
+    return with_held_out(language.identify(docs, language.train(docs.where(~held_out()))))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality from its text, host and path."""
+    docs = table(spark, sf_dir, "documents")
+    return quality.judge(docs, quality.train(docs, table(spark, sf_dir, "labels")))
