@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botwatch.llm import language, packing, quality, secrets
+from botwatch.llm import language, near_copies, packing, quality, secrets, vectors
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -49,3 +49,13 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's quality from its text, host and path."""
     docs = table(spark, sf_dir, "documents")
     return quality.judge(docs, quality.train(docs, table(spark, sf_dir, "labels")))
+
+
+def linked_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Embeddings with their near-duplicate links and groups."""
+    return vectors.link(table(spark, sf_dir, "embeddings"))
+
+
+def linked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents with their near-duplicate groups, by shingles of two words."""
+    return near_copies.link(table(spark, sf_dir, "documents"), shingle_words=2)
