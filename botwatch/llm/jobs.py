@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botwatch.llm import language, near_copies, packing, quality, secrets, vectors
+from botwatch.llm import language, leaks, near_copies, packing, quality, secrets, toxicity, vectors
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -59,3 +59,16 @@ def linked_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def linked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents with their near-duplicate groups, by shingles of two words."""
     return near_copies.link(table(spark, sf_dir, "documents"), shingle_words=2)
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How toxic each document is, learned from the labelled documents that aren't held out."""
+    docs, labels = table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels")
+    seen = docs.where(~held_out())
+    model = toxicity.train(seen, labels.where(~held_out()), language.train(seen))
+    return with_held_out(toxicity.score(docs, model))
+
+
+def leaked_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Benchmark items found in documents."""
+    return leaks.find(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
