@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from botwatch.llm.tables import map_batches
 
 #: Share of an item's own score that a passage must reach, and of its word runs that must occur.
-THRESHOLD, OVERLAP = 0.5, 0.8
+THRESHOLD, OVERLAP = 0.7, 0.8
 SHINGLE_WORDS = 5
 BLOCK = 16
 K1, B = 1.2, 0.75
@@ -44,35 +44,41 @@ class ItemIndex:
         self.items = [(i, w) for i, t in sorted(items) if (w := words_of(t or ""))]
         held = Counter(w for _, words in self.items for w in set(words))
         mean = np.mean([len(w) for _, w in self.items]) if self.items else 1
-        self.postings: dict[str, dict[int, list[tuple[int, float]]]] = defaultdict(lambda: defaultdict(list))
+        postings: dict[str, list[tuple[int, float]]] = defaultdict(list)
         own = np.zeros(len(self.items))
         for n, (_, words) in enumerate(self.items):
             for word, count in Counter(words).items():
                 rare = np.log(1 + (len(self.items) - held[word] + 0.5) / (held[word] + 0.5))
                 weight = rare * count * (K1 + 1) / (count + K1 * (1 - B + B * len(words) / mean))
-                self.postings[word][n // BLOCK].append((n, weight))
+                postings[word].append((n, weight))
                 own[n] += weight
         self.needed = threshold * own
-        self.block_needs = {b: self.needed[b * BLOCK:(b + 1) * BLOCK].min() for b in range(-(-len(own) // BLOCK))}
-        self.postings = {w: dict(p) for w, p in self.postings.items()}
-        self.bounds = {w: {b: max(x for _, x in p) for b, p in blocks.items()} for w, blocks in self.postings.items()}
-        self.most = {w: max(b.values()) for w, b in self.bounds.items()}
+        starts = np.arange(0, len(own), BLOCK)
+        self.block_needs = np.minimum.reduceat(self.needed, starts) if len(own) else self.needed
+        self.postings, self.bounds, self.most = {}, {}, {}
+        for word, found in postings.items():
+            n, weights = np.array([i for i, _ in found]), np.array([x for _, x in found])
+            blocks, first = np.unique(n // BLOCK, return_index=True)
+            self.postings[word] = n, weights
+            self.bounds[word] = blocks, np.maximum.reduceat(weights, first)
+            self.most[word] = weights.max()
         self.least_needed = self.needed.min() if len(own) else np.inf
         self.window = max((len(w) for _, w in self.items), default=1)
 
     def retrieve(self, words: set[str]) -> dict[int, float]:
         """Items whose score over the passage's words reaches their threshold."""
-        bounds: dict[int, float] = defaultdict(float)
-        for w in words:
-            for b, x in self.bounds[w].items():
-                bounds[b] += x
-        scores: dict[int, float] = defaultdict(float)
-        for b, bound in bounds.items():
-            if bound >= self.block_needs[b]:
-                for w in words:
-                    for n, x in self.postings[w].get(b, ()):
-                        scores[n] += x
-        return {n: s for n, s in scores.items() if s >= self.needed[n] - 1e-9}
+        def summed(lists: dict, size: int, keep: np.ndarray | None = None) -> np.ndarray:
+            keys, values = (np.concatenate(x) for x in zip(*[lists[w] for w in words]))
+            if keep is not None:
+                on = keep[keys // BLOCK]
+                keys, values = keys[on], values[on]
+            return np.bincount(keys, values, size)
+
+        open_blocks = summed(self.bounds, len(self.block_needs)) >= self.block_needs - 1e-9
+        if not open_blocks.any():
+            return {}
+        scores = summed(self.postings, len(self.items), open_blocks)
+        return {int(n): float(scores[n]) for n in np.nonzero(scores >= self.needed - 1e-9)[0]}
 
     def search(self, text: str) -> dict[int, tuple[float, int]]:
         """For each item retrieved by some passage of the text: its best score, and that passage's first word."""
@@ -89,7 +95,7 @@ class ItemIndex:
                 for n, s in self.retrieve(passage).items():
                     if s > found.get(n, (0, 0))[0]:
                         found[n] = (s, at)
-        return {n: v for n, v in found.items()}
+        return found
 
     def overlap(self, n: int, passage: list[str]) -> tuple[float, float]:
         """Shares of the item's question and answer whose word runs occur in the passage."""
