@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botwatch.llm import language, leaks, near_copies, packing, quality, secrets, toxicity, vectors
+from botwatch.llm import language, leaks, licences, near_copies, packing, quality, secrets, toxicity, vectors
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -72,3 +72,8 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 def leaked_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Benchmark items found in documents."""
     return leaks.find(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
+
+
+def licence_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Lines of documents that are licence notices."""
+    return licences.scan(table(spark, sf_dir, "documents"))

@@ -117,3 +117,18 @@ def digest(found: DataFrame) -> DataFrame:
 
     return found.select("doc_id", *[count(k) for k in KINDS], F.sha2(joined(known), 256).alias("base_sha256"),
                         joined(F.col("spans")).alias("spans"))
+
+
+def redact(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
+    """The same rows and columns, with every secret in ``text`` replaced by a mark."""
+    names = docs.columns
+
+    def task(batches):
+        rules = [re.compile(a) for a in allowed]
+        for batch in batches:
+            columns = dict(zip(names, batch.columns))
+            texts = columns["text"].to_pylist()
+            columns["text"] = [mask(t, s) if t and (s := find(t, rules)) else t for t in texts]
+            yield columns
+
+    return map_batches(docs, task, docs.schema)

@@ -7,6 +7,8 @@ from collections.abc import Callable, Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from botwatch.session import new_work_dir
 
@@ -23,26 +25,23 @@ def saved(df: DataFrame, name: str, codec: str = "zstd") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def arrow_schema(ddl: str) -> pa.Schema:
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import _parse_datatype_string
-
-    return to_arrow_schema(_parse_datatype_string(ddl))
+def arrow_schema(schema: str | StructType) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
 
 def map_batches(df: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]],
-                schema: str) -> DataFrame:
+                schema: str | StructType) -> DataFrame:
     """Run ``task`` over each partition's Arrow batches.
 
     ``task`` gets the iterator of batches and yields dicts of column name to list
-    or array; ``schema`` (DDL) names the result's columns and types.
+    or array; ``schema`` names the result's columns and types.
     """
     out = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in task(batches):
             yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[f.name], type=f.type) for f in out], schema=out)
+                [c if isinstance(c := columns[f.name], pa.Array) else pa.array(c, type=f.type) for f in out], schema=out)
 
     return df.mapInArrow(run, schema)
 
