@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botwatch.llm import language, leaks, licences, near_copies, packing, quality, secrets, toxicity, vectors
+from botwatch.llm import language, leaks, licences, near_copies, packing, passages, quality, secrets, toxicity, vectors
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -77,3 +77,9 @@ def leaked_items(spark: SparkSession, sf_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lines of documents that are licence notices."""
     return licences.scan(table(spark, sf_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without passages of 200 bytes that occur elsewhere."""
+    left = passages.remove_repeats(table(spark, sf_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
