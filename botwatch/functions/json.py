@@ -15,11 +15,19 @@ from pyspark.sql import functions as F
 # JSON integer that fits in 64 bits.
 _STRING = "STRING"
 _INTEGER = "BIGINT"
+_END = "end-of-text"
 
 
 def parse_json_text(text: Column) -> Column:
-    """VARIANT of a UTF-8 JSON text; null for null, invalid UTF-8 or invalid JSON."""
-    return F.when(F.is_valid_utf8(text), F.try_parse_json(text))
+    """VARIANT of a UTF-8 JSON text; null for null, invalid UTF-8 or invalid JSON.
+
+    Spark's parser stops after the first value and ignores what follows. So the
+    text is parsed as the first of two array elements: only a text that is one
+    whole value leaves the mark in second and last place.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    whole = (F.try_variant_get(pair, "$[1]", "string") == _END) & F.variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(F.is_valid_utf8(text) & whole, F.variant_get(pair, "$[0]", "variant"))
 
 
 def json_kind(v: Column) -> Column:

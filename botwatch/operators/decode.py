@@ -65,7 +65,7 @@ def _with_click_variant(df: DataFrame, column: str = "value") -> DataFrame:
     env = _with_envelope(df, column)
     payload_v = field(F.col("_env"), "payload")
     click = (
-        F.when(_payload_is_string(), F.try_parse_json(F.variant_get(payload_v, "$", "string")))
+        F.when(_payload_is_string(), parse_json_text(F.variant_get(payload_v, "$", "string")))
         .when(_payload_is_object(), payload_v)
     )
     return env.withColumn("_click", click)

@@ -49,6 +49,12 @@ CASES = [
      None),
     ("spaces_kept", envelope(json.dumps(click(type=" Click", ip=" 1.1.1.1"))), (" Click", " 1.1.1.1", "url", T0),
      None),
+    ("text_after_envelope", envelope(json.dumps(click())) + b" junk", (None,) * 4, "bad_envelope"),
+    ("brace_after_envelope", envelope(json.dumps(click())) + b"}", (None,) * 4, "bad_envelope"),
+    ("two_envelopes", envelope(json.dumps(click())) * 2, (None,) * 4, "bad_envelope"),
+    ("text_after_payload", envelope(json.dumps(click()) + " junk"), (None,) * 4, "bad_payload"),
+    ("two_payloads", envelope(json.dumps(click()) * 2), (None,) * 4, "bad_payload"),
+    ("value_after_payload", envelope(json.dumps(click()) + ',"end-of-text"'), (None,) * 4, "bad_payload"),
     ("bad_utf8", b'{"schema":{},"payload":"\xff"}', (None,) * 4, "bad_envelope"),
 ]
 
