@@ -9,6 +9,7 @@ question and answer with the document.
 
 from __future__ import annotations
 
+import string
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -24,14 +25,15 @@ BLOCK = 16
 K1, B = 1.2, 0.75
 #: Items are indexed in each task's memory, this many characters at most.
 MAX_INDEX_CHARS = 200_000_000
+_MARKS = string.punctuation.encode()
 
 
-def words_of(text: str) -> list[str]:
-    """Lower-case words; punctuation at their ends doesn't count."""
-    return [w for w in (w.strip(".,;:!?\"'()[]*#$%&|") for w in text.lower().split()) if w]
+def words_of(text: str) -> list[bytes]:
+    """Lower-case words in UTF-8, without ASCII punctuation."""
+    return text.lower().encode("utf-8", "replace").translate(None, _MARKS).split()
 
 
-def question_and_answer(words: list[str]) -> tuple[list[str], list[str]]:
+def question_and_answer(words: list[bytes]) -> tuple[list[bytes], list[bytes]]:
     """An item's text as its question and, in the last quarter, its answer."""
     at = len(words) - max(len(words) // 4, 1)
     return words[:at], words[at:]
@@ -44,7 +46,7 @@ class ItemIndex:
         self.items = [(i, w) for i, t in sorted(items) if (w := words_of(t or ""))]
         held = Counter(w for _, words in self.items for w in set(words))
         mean = np.mean([len(w) for _, w in self.items]) if self.items else 1
-        postings: dict[str, list[tuple[int, float]]] = defaultdict(list)
+        postings: dict[bytes, list[tuple[int, float]]] = defaultdict(list)
         own = np.zeros(len(self.items))
         for n, (_, words) in enumerate(self.items):
             for word, count in Counter(words).items():
@@ -65,7 +67,7 @@ class ItemIndex:
         self.least_needed = self.needed.min() if len(own) else np.inf
         self.window = max((len(w) for _, w in self.items), default=1)
 
-    def retrieve(self, words: set[str]) -> dict[int, float]:
+    def retrieve(self, words: set[bytes]) -> dict[int, float]:
         """Items whose score over the passage's words reaches their threshold."""
         def summed(lists: dict, size: int, keep: np.ndarray | None = None) -> np.ndarray:
             keys, values = (np.concatenate(x) for x in zip(*[lists[w] for w in words]))
@@ -83,6 +85,10 @@ class ItemIndex:
     def search(self, text: str) -> dict[int, tuple[float, int]]:
         """For each item retrieved by some passage of the text: its best score, and that passage's first word."""
         words = words_of(text)
+        # No passage scores higher than the whole text.
+        known = {w for w in words if w in self.most}
+        if not known or not self.retrieve(known):
+            return {}
         most = np.array([self.most.get(w, 0.0) for w in words])
         # Passages are as long as two items and overlap by half, so each item lies whole in one.
         size, found = 2 * self.window, {}
@@ -97,7 +103,7 @@ class ItemIndex:
                         found[n] = (s, at)
         return found
 
-    def overlap(self, n: int, passage: list[str]) -> tuple[float, float]:
+    def overlap(self, n: int, passage: list[bytes]) -> tuple[float, float]:
         """Shares of the item's question and answer whose word runs occur in the passage."""
         item = self.items[n][1]
         size = min(SHINGLE_WORDS, len(item))
