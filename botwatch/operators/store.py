@@ -15,23 +15,27 @@ aggregation; keys are click ids, so no key is hot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
 from botwatch.schemas import STORE_KEY, STORE_WRITE
 
 
+def _carried(writes: DataFrame) -> list[str]:
+    """Columns of a write log that are neither key, batch nor verdict."""
+    return [c for c in writes.columns if c not in {*STORE_KEY, "batch_id", "is_bot"}]
+
+
 def merge_event_store(writes: DataFrame) -> DataFrame:
     """One row per key: ip, event_time, event_id, type, url, is_bot (any write true).
 
-    type and url come from a write in the key's largest batch.
+    type, url and any further column come from a write in the key's largest batch.
     """
-    merged = writes.groupBy(*STORE_KEY).agg(
-        F.max("is_bot").alias("is_bot"),
-        F.max(F.struct("batch_id", "type", "url")).alias("_last"),
-    )
-    return merged.select(*STORE_KEY, F.col("_last.type").alias("type"), F.col("_last.url").alias("url"), "is_bot")
+    return compact_event_store(writes).drop("last_batch_id")
 
 
 def merge_event_store_last(writes: DataFrame) -> DataFrame:
@@ -39,9 +43,9 @@ def merge_event_store_last(writes: DataFrame) -> DataFrame:
 
     When the latest batch wrote the key twice with different verdicts, true wins.
     """
-    merged = writes.groupBy(*STORE_KEY).agg(F.max(F.struct("batch_id", "is_bot", "type", "url")).alias("_l"))
-    return merged.select(*STORE_KEY, F.col("_l.type").alias("type"), F.col("_l.url").alias("url"),
-                         F.col("_l.is_bot").alias("is_bot"), F.col("_l.batch_id").alias("batch_id"))
+    carried = _carried(writes)
+    merged = writes.groupBy(*STORE_KEY).agg(F.max(F.struct("batch_id", "is_bot", *carried)).alias("_l"))
+    return merged.select(*STORE_KEY, *[F.col("_l")[c].alias(c) for c in [*carried, "is_bot", "batch_id"]])
 
 
 def compact_event_store(writes: DataFrame) -> DataFrame:
@@ -51,17 +55,17 @@ def compact_event_store(writes: DataFrame) -> DataFrame:
     merging the whole log, because each compacted row is itself a write of its
     latest batch carrying the merged verdict.
     """
-    merged = writes.groupBy(*STORE_KEY).agg(
-        F.max("is_bot").alias("is_bot"),
-        F.max(F.struct("batch_id", "type", "url")).alias("_last"),
-    )
-    return merged.select(*STORE_KEY, F.col("_last.type").alias("type"), F.col("_last.url").alias("url"),
+    carried = _carried(writes)
+    merged = writes.groupBy(*STORE_KEY).agg(F.max("is_bot").alias("is_bot"),
+                                            F.max(F.struct("batch_id", *carried)).alias("_last"))
+    return merged.select(*STORE_KEY, *[F.col("_last")[c].alias(c) for c in carried],
                          "is_bot", F.col("_last.batch_id").alias("last_batch_id"))
 
 
 def compacted_as_writes(compacted: DataFrame) -> DataFrame:
     """Read a compacted table back as log writes, so it can be merged with newer ones."""
-    return compacted.select(F.col("last_batch_id").alias("batch_id"), *STORE_KEY, "type", "url", "is_bot")
+    return compacted.select(F.col("last_batch_id").alias("batch_id"), *STORE_KEY, *[
+        c for c in compacted.columns if c not in {*STORE_KEY, "last_batch_id"}])
 
 
 def write_compacted_store(compacted: DataFrame, path: str) -> None:
@@ -131,59 +135,124 @@ def store_write_amplification(writes: DataFrame) -> DataFrame:
     )
 
 
-class EventStore:
-    """An event store kept as Parquet: a write log merged on read.
+#: Compacted tables whose write has finished.
+COMPLETED = "through long, folder string"
+
+
+def read_if_present(spark: SparkSession, path: str, schema: StructType | str, **options: str) -> DataFrame:
+    """A Parquet folder, or no rows where nothing has been written yet. Other read errors are raised."""
+    try:
+        return spark.read.schema(schema).options(**options).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
-    Micro-batches go to ``batches/batch_id=N``; writing a batch overwrites only
-    that folder, so replaying a batch id after a restart replaces its earlier
-    write. Whole logs taken over from elsewhere, and compacted tables, are kept
-    as segments (``segments/<name>``) whose rows carry their own batch ids.
+
+class HourlyLog:
+    """Rows that micro-batches write, in folders by hour of event time: ``hour=H/batch_id=N``.
+
+    Reading some hours lists and scans only their folders, however long the log has
+    run. A batch that is repeated after a restart replaces its own folders.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
 
-    @property
-    def batches_path(self) -> str:
-        return f"{self.path}/batches"
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        columns = [c for c in self.schema.names if c != "batch_id"]
+        (rows.select(*columns, hour_of("event_time").alias("hour"), F.lit(int(batch_id)).alias("batch_id"))
+         .hint("rebalance", F.col("hour"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("hour", "batch_id").parquet(self.path))
 
-    def segment_path(self, name: str) -> str:
-        return f"{self.path}/segments/{name}"
+    def read(self, hours: list[int] | None = None, before: int | None = None) -> DataFrame:
+        """The rows of some hours (default: all), written by batches before ``before``."""
+        wanted = "*" if hours is None else "{" + ",".join(map(str, hours)) + "}"
+        rows = read_if_present(self.spark, f"{self.path}/hour={wanted}", self.schema, basePath=self.path)
+        return (rows if before is None else rows.where(F.col("batch_id") < before)).select(*self.schema.names)
 
-    def write_batch(self, labelled: DataFrame, batch_id: int) -> None:
-        rows = labelled.select(*STORE_KEY, "type", "url", "is_bot")
-        rows.write.mode("overwrite").parquet(f"{self.batches_path}/batch_id={int(batch_id)}")
 
-    def import_log(self, writes: DataFrame, name: str = "imported") -> None:
-        """Take over an existing write log as one segment, replacing a segment of the same name."""
-        (writes.select("batch_id", *STORE_KEY, "type", "url", "is_bot")
-         .write.mode("overwrite").parquet(self.segment_path(name)))
+def hour_of(event_time: str) -> Column:
+    return F.floor(F.col(event_time) / 3600).cast("long")
 
-    def _read(self, path: str, **options) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(STORE_WRITE).options(**options).parquet(path)
-        except AnalysisException:
-            return None
 
-    def _parts(self) -> list[DataFrame]:
-        parts = [self._read(self.batches_path, basePath=self.batches_path),
-                 self._read(f"{self.path}/segments/*")]
-        return [p for p in parts if p is not None]
+class EventStore:
+    """An event store kept as Parquet: a write log merged on read.
+
+    Micro-batches go to an ``HourlyLog``. Catch-up runs write named segments beside
+    it, so neither can replace the other's rows. A compacted table stands for all
+    batches it covers.
+    ``taken_over`` is a write log kept elsewhere that the store reads in place, and
+    ``extra`` names further columns that clicks carry.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, taken_over: DataFrame | None = None,
+                 extra: StructType = StructType()):
+        self.spark, self.path, self.taken_over = spark, path.rstrip("/"), taken_over
+        self.schema = StructType(STORE_WRITE.fields + extra.fields)
+        self.log = HourlyLog(spark, f"{self.path}/batches", self.schema)
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        """The store's columns; those that ``rows`` lacks are null."""
+        return rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                             for f in self.schema])
+
+    def write_batch(self, labelled: DataFrame, batch_id: int) -> None:
+        self.log.write(self._conformed(labelled), batch_id)
+
+    def write_segment(self, writes: DataFrame, name: str) -> None:
+        """Keep ``writes``, which carry their own batch ids, as one segment, replacing that of the same name."""
+        self._conformed(writes).write.mode("overwrite").parquet(f"{self.path}/segments/{name}")
+
+    def last_batch(self) -> int:
+        """The largest batch id outside segments, or -1."""
+        parts = [self._batches()] + ([self.taken_over] if self.taken_over is not None else [])
+        found = [part.agg(F.max("batch_id")).first()[0] for part in parts]
+        return max([-1, *[int(n) for n in found if n is not None]])
+
+    def _newest_table(self) -> tuple[int, str | None]:
+        """The last batch that the newest complete compacted table covers, and its folder."""
+        tables = read_if_present(self.spark, f"{self.path}/completed", COMPLETED)
+        newest = tables.agg(F.max(F.struct("through", "folder")).alias("t")).first().t
+        return (-1, None) if newest is None else (newest.through, newest.folder)
+
+    def compact(self) -> None:
+        """Merge all finished batches into one table, which readers use from then on.
+
+        Keeps the ``any`` reading. The table counts once it is listed as complete;
+        until then, and if writing it fails, the log stays in use.
+        """
+        through = self.log.read().agg(F.max("batch_id")).first()[0]
+        if through is None or through <= self._newest_table()[0]:
+            return
+        folder = f"compacted/{uuid.uuid4().hex}"
+        done = compacted_as_writes(compact_event_store(self._batches().where(F.col("batch_id") <= through)))
+        write_compacted_store(done, f"{self.path}/{folder}")
+        self.spark.createDataFrame([(through, folder)], COMPLETED).write.mode("append").parquet(f"{self.path}/completed")
+
+    def _batches(self) -> DataFrame:
+        through, folder = self._newest_table()
+        later = self.log.read().where(F.col("batch_id") > through)
+        if folder is None:
+            return later
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{folder}").unionByName(later)
 
     def writes(self) -> DataFrame:
-        cols = ["batch_id", *STORE_KEY, "type", "url", "is_bot"]
-        parts = [p.select(*cols) for p in self._parts()]
-        if not parts:
-            return self.spark.createDataFrame([], STORE_WRITE).select(*cols)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        """Every write in force, with its batch id."""
+        out = self._batches().unionByName(read_if_present(self.spark, f"{self.path}/segments/*", self.schema))
+        return out if self.taken_over is None else out.unionByName(self._conformed(self.taken_over))
+
+    def clicks_at(self, seconds: DataFrame, hours: list[int], before: int, merge: str = "any") -> DataFrame:
+        """Clicks stored by batches before ``before`` at any of ``seconds`` (ip, event_time), all within ``hours``."""
+        return merged(self.log.read(hours, before).join(seconds, ["ip", "event_time"], "left_semi"), merge)
 
     def read(self, merge: str = "any") -> DataFrame:
-        if merge == "any":
-            return merge_event_store(self.writes())
-        if merge == "last":
-            return merge_event_store_last(self.writes())
+        return merged(self.writes(), merge)
+
+
+def merged(writes: DataFrame, merge: str) -> DataFrame:
+    """A write log as one row per key, by the rule ``any`` or ``last``."""
+    if merge not in ("any", "last"):
         raise ValueError("merge must be 'any' or 'last'")
+    return merge_event_store(writes) if merge == "any" else merge_event_store_last(writes)

@@ -33,7 +33,7 @@ def per_second_counts(clicks: DataFrame) -> DataFrame:
     return clicks.groupBy("ip", "event_time").agg(F.count(F.lit(1)).alias("clicks"))
 
 
-def _window_starts(t: Column, cfg: DetectorConfig) -> Column:
+def window_starts(t: Column, cfg: DetectorConfig) -> Column:
     """Array of the starts of every window ``[s, s + w)`` with ``s % slide == 0`` holding ``t``."""
     w, slide = cfg.window_seconds, cfg.slide_seconds
     last = t - F.pmod(t, F.lit(slide))
@@ -49,7 +49,7 @@ def sliding_window_counts(clicks: DataFrame, cfg: DetectorConfig = DEFAULT) -> D
     so the expansion is over distinct seconds, not over clicks.
     """
     per_sec = per_second_counts(valid_clicks(clicks))
-    exploded = per_sec.select("ip", "clicks", F.explode(_window_starts(F.col("event_time"), cfg)).alias("window_start"))
+    exploded = per_sec.select("ip", "clicks", F.explode(window_starts(F.col("event_time"), cfg)).alias("window_start"))
     return (exploded.groupBy("ip", "window_start").agg(F.sum("clicks").alias("request_num"))
             .select("ip", "window_start", (F.col("window_start") + F.lit(cfg.window_seconds)).alias("window_end"),
                     "request_num"))
@@ -63,12 +63,14 @@ def window_verdicts(clicks: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFra
     windows once per copy.
     """
     valid = valid_clicks(clicks)
-    counts = sliding_window_counts(valid, cfg).select("ip", "window_start", "request_num")
-    rows = valid.select("event_id", "ip", "event_time",
-                        F.explode(_window_starts(F.col("event_time"), cfg)).alias("window_start"))
-    return (rows.join(counts, ["ip", "window_start"])
-            .select("event_id", "ip", "event_time", "window_start", "request_num",
-                    (F.col("request_num") >= F.lit(cfg.min_clicks)).alias("is_bot")))
+    seconds = per_second_counts(valid).select("ip", "event_time", F.explode(window_starts(F.col("event_time"), cfg))
+                                              .alias("window_start"))
+    # At most one entry per window of a second; clicks meet them once and are multiplied last.
+    held = (seconds.join(sliding_window_counts(valid, cfg), ["ip", "window_start"]).groupBy("ip", "event_time")
+            .agg(F.collect_list(F.struct("window_start", "request_num")).alias("windows")))
+    return (valid.select("event_id", "ip", "event_time").join(held, ["ip", "event_time"])
+            .select("event_id", "ip", "event_time", F.inline("windows"))
+            .withColumn("is_bot", F.col("request_num") >= F.lit(cfg.min_clicks)))
 
 
 def distinct_verdicts(verdicts: DataFrame) -> DataFrame:
@@ -125,7 +127,7 @@ def _peak_by_range_frames(per_sec: DataFrame, cfg: DetectorConfig) -> DataFrame:
 
 def _peak_by_window_expansion(per_sec: DataFrame, cfg: DetectorConfig) -> DataFrame:
     w = cfg.window_seconds
-    starts = per_sec.select("ip", "clicks", F.explode(_window_starts(F.col("event_time"), cfg)).alias("window_start"))
+    starts = per_sec.select("ip", "clicks", F.explode(window_starts(F.col("event_time"), cfg)).alias("window_start"))
     counts = starts.groupBy("ip", "window_start").agg(F.sum("clicks").alias("n"))
     covered = counts.select("ip", "n", F.explode(F.sequence(F.col("window_start"),
                                                          F.col("window_start") + F.lit(w - 1))).alias("event_time"))

@@ -45,32 +45,26 @@ def sink_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def store_ip_history(spark: SparkSession, tables_dir: str, ip: str = DEFAULT_HISTORY_IP,
                      from_time: int | None = None, to_time: int | None = None) -> DataFrame:
     """All stored clicks of one address in [from_time, to_time) with merged verdicts."""
-    writes = read_store_writes(spark, tables_dir)
-    lo = F.lit(int(from_time)) if from_time is not None else writes.select(F.min("event_time")).scalar()
-    hi = F.lit(int(to_time)) if to_time is not None else writes.select(F.max("event_time") + 1).scalar()
-    return store.store_ip_history(writes, ip, lo, hi)
+    return store.store_ip_history(read_store_writes(spark, tables_dir), ip, from_time, to_time)
 
 
 def backfill_event_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label the click table by the window rule and upsert it into the event store.
 
-    The store is set up in a new folder holding the existing write log; the new
-    labels become one more batch after its last one. The merged store is returned.
+    The store reads the existing write log in place; the merged store is returned.
     """
-    es = store.EventStore(spark, new_work_dir(spark, "event_store"))
-    es.import_log(read_store_writes(spark, tables_dir))
-    return backfill(es, read_click_events(spark, tables_dir))
+    es = store.EventStore(spark, new_work_dir(spark, "event_store"), read_store_writes(spark, tables_dir))
+    return backfill(es, read_click_events(spark, tables_dir), "click_table")
 
 
-def backfill(es: "store.EventStore", clicks: DataFrame) -> DataFrame:
-    """Write window-rule labels of ``clicks`` as the store's next batch; return the merged store.
+def backfill(es: store.EventStore, clicks: DataFrame, name: str) -> DataFrame:
+    """Write window-rule labels of ``clicks`` as the segment ``name``; return the merged store.
 
-    Labels count only the given clicks. The batch replaces any earlier write of
-    the same batch id, so a re-run of the same backfill leaves the store unchanged.
+    Labels count only the given clicks. A stream may go on writing batches to the
+    same store; a repeated run replaces its own segment and nothing else.
     """
     labelled = windows.detect_bots_windowed(clicks, DEFAULT)
-    last = es.writes().agg(F.max("batch_id")).first()[0]
-    es.write_batch(labelled, -1 if last is None else int(last) + 1)
+    es.write_segment(labelled.withColumn("batch_id", F.lit(es.last_batch() + 1)), name)
     return es.read("any")
 
 

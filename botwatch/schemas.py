@@ -73,3 +73,22 @@ CLICK_LOG_LINE = T.StructType([
     T.StructField("line_no", T.LongType()),
     T.StructField("line", T.StringType()),
 ])
+
+# What the streaming detector's event store keeps of a topic record besides the click.
+RECORD_FIELDS = T.StructType([
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("arrived_at", T.TimestampType()),
+])
+
+# Clicks that a micro-batch added to one second of an address.
+SECOND_COUNTS = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("ip", T.StringType()),
+    T.StructField("event_time", T.LongType()),
+    T.StructField("clicks", T.LongType()),
+])
+
+# Records a micro-batch read, and rows it sent to each sink.
+SINK_COUNTS = T.StructType([T.StructField(name, T.LongType())
+                            for name in ["batch_id", "records", "store_rows", "bot_rows", "cache_rows"]])

@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from botwatch.operators import windows
 from botwatch.plans import clicks, logs, streams, topic
 from botwatch.schemas import RAW_CLICK
 from botwatch.sources.tables import read_click_events, read_click_log_lines
@@ -38,19 +39,19 @@ def test_written_click_log_parses_back(spark, tables):
     assert mismatched.count() == 0
 
 
-def test_replayed_detector_outputs_are_consistent(spark, tables):
-    decoded = topic.conform_clicks(spark, tables).count()
-    restart = streams.stream_restart_recovery(spark, tables)
-    assert restart.count() == decoded
-    assert restart.select("partition", "offset").distinct().count() == decoded
-    last = streams.stream_bot_detection_last(spark, tables)
-    assert last.count() <= decoded
-    loss = streams.stream_late_loss(spark, tables).collect()
-    assert sum(r.clicks for r in loss) == decoded and all(0 <= r.lost_clicks <= r.clicks for r in loss)
+def test_replayed_detector_matches_the_rule_on_all_clicks(spark, tables):
+    key = ["partition", "offset", "is_bot"]
+    decoded = topic.decode_topic_records(spark, tables)
+    want = sorted(windows.label_clicks_windowed(decoded).select(key).collect())
+    assert sorted(streams.stream_restart_recovery(spark, tables).select(key).collect()) == want
     fan = streams.fan_out_sinks(spark, tables).collect()
-    assert fan and all(r.bot_windows <= r.window_rows for r in fan)
-    cache = streams.stream_bot_cache(spark, tables)
-    assert cache.columns == ["ip", "last_bot_activity", "written_at"]
+    assert sum(r.records for r in fan) == decoded.count()
+    assert sum(r.store_rows for r in fan) >= len(want) and sum(r.bot_rows for r in fan) == sum(r.is_bot for r in want)
+
+
+def test_late_loss_counts_every_click(spark, tables):
+    loss = streams.stream_late_loss(spark, tables).collect()
+    assert sum(r.clicks for r in loss) == topic.conform_clicks(spark, tables).count()
 
 
 def test_bot_session_lengths_cover_the_bans(spark, tables):

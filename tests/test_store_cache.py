@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from botwatch.operators import cache, store
+from botwatch.plans.store import backfill
 from botwatch.schemas import CACHE_WRITE, STORE_WRITE
 from botwatch.session import new_work_dir
 
@@ -61,16 +62,25 @@ def test_merge_ignores_order_batching_and_replays(spark):
     assert sorted(merged.collect()) == base
 
 
-def test_event_store_batches_are_idempotent(spark):
-    es = store.EventStore(spark, new_work_dir(spark, "test_store"))
-    es.import_log(writes_df(spark, [(0, "a", 1, "k1", "click", "u", True)]))
-    batch = spark.createDataFrame([("a", 2, "k2", "click", "u", False)],
-                                  "ip string, event_time bigint, event_id string, type string, url string, "
-                                  "is_bot boolean")
-    es.write_batch(batch, 1)
-    es.write_batch(batch, 1)
+def test_batches_backfills_and_compaction_keep_every_key(spark):
+    taken_over = writes_df(spark, [(0, "a", 1, "k1", "click", "u", True)])
+    es = store.EventStore(spark, new_work_dir(spark, "test_store"), taken_over)
+    keys = lambda: {r.event_id: r.is_bot for r in es.read().collect()}
+    batch = lambda n, bot=False: writes_df(spark, [(n, "a", n, f"s{n}", "click", "u", bot)])
+    clicks = spark.createDataFrame([(f"c{i}", "click", "b", "u", T0) for i in range(20)],
+                                   "event_id string, type string, ip string, url string, event_time bigint")
+    es.write_batch(batch(1), 1)
+    es.write_batch(batch(1), 1)
     assert es.writes().count() == 2
-    assert {r.event_id for r in es.read().collect()} == {"k1", "k2"}
+    backfill(es, clicks, "clicks")
+    es.write_batch(batch(2, True), 2)
+    backfill(es, clicks, "clicks")
+    want = {"k1": True, "s1": False, "s2": True, **{f"c{i}": True for i in range(20)}}
+    assert keys() == want and es.writes().count() == 23
+    es.compact()
+    assert keys() == want and es.writes().count() == 23
+    es.write_batch(batch(3), 3)
+    assert keys() == {**want, "s3": False}
 
 
 def labelled(spark, rows):

@@ -1,11 +1,12 @@
 """The streaming detector and file ingest: late data, reversals, restarts, round trips."""
 
+import datetime as dt
 import json
 
 from pyspark.sql import functions as F
 
 from botwatch.config import DEFAULT
-from botwatch.operators import ingest, windows
+from botwatch.operators import ingest
 from botwatch.schemas import ENVELOPE, TOPIC_RECORD
 from botwatch.session import new_work_dir
 from botwatch.streaming import detector as det
@@ -30,7 +31,7 @@ def stage(spark, source, clicks, first_offset):
     return first_offset + len(clicks)
 
 
-def run_batches(spark, name, batches):
+def run_batches(spark, name, batches, merge="any"):
     """Land each batch, then run the detector until it has consumed it: one micro-batch each."""
     root = new_work_dir(spark, name)
     source = f"{root}/source"
@@ -38,74 +39,74 @@ def run_batches(spark, name, batches):
     offset = 0
     for clicks in batches:
         offset = stage(spark, source, clicks, offset)
-        det.run_detector(topic_file_stream(spark, source), paths, DEFAULT)
+        det.run_detector(topic_file_stream(spark, source), paths, DEFAULT, merge)
     return paths
 
 
-def test_late_clicks_lose_closed_windows(spark):
+def stored(spark, paths, merge="any"):
+    return {r.offset: r.is_bot for r in det.open_store(spark, paths).read(merge).collect()}
+
+
+def expected(clicks):
+    """Bot or not per click, by counting every window that holds it."""
+    clicks = list(clicks)
+    return {i: any(sum(o == ip and s <= u < s + 10 for o, u in clicks) >= 20 for s in range(t - 9, t + 1))
+            for i, (ip, t) in enumerate(clicks)}
+
+
+def test_labels_do_not_depend_on_arrival(spark):
+    # The second batch holds a click dated six hours ahead; later ones complete the windows of the first.
     batches = [
-        [("a", 0)] * 19,
-        [("a", 1)],
-        [("z", 1000)],
-        [("z", 1000)],
-        [("p", 385), ("q", 390), ("r", 391), ("s", 395), ("t", 400)],
+        [("a", 0)] * 12 + [("b", 5)] * 19 + [("c", 3595)] * 15,
+        [("z", 6 * 3600)],
+        [("a", 9)] * 8 + [("b", 15)] + [("c", 3604)] * 5,
+        [("b", 14), ("a", 18)],
     ]
-    paths = run_batches(spark, "test_late", batches)
-    log = det.read_window_log(spark, paths)
-    last = log.filter(F.col("ip").isin("p", "q", "r", "s", "t")).groupBy("ip").count().collect()
-    assert {r.ip: r["count"] for r in last} == {"r": 1, "s": 5, "t": 10}
-    clicks = det.read_clicks(spark, paths)
-    store = {r.offset: r.is_bot for r in det.labelled_store(clicks, log, DEFAULT, "any").collect()}
-    assert [store[i] for i in range(20)] == [True] * 20
-    loss = {r.batch_id: (r.clicks, r.lost_clicks, r.watermark) for r in det.late_loss(clicks).collect()}
-    assert loss[4] == (5, 2, T0 + 400)
+    paths = run_batches(spark, "test_arrival", batches)
+    want = expected(click for batch in batches for click in batch)
+    assert stored(spark, paths) == want
+    assert 0 < sum(want.values()) < len(want)
+    counts = {r.batch_id: (r.records, r.store_rows, r.bot_rows) for r in det.read_sink_counts(spark, paths).collect()}
+    # The third batch also rewrites the 12 and 15 earlier clicks that it turns into bot clicks.
+    assert counts == {0: (46, 46, 0), 1: (1, 1, 0), 2: (14, 41, 40), 3: (2, 21, 20)}
 
 
 def test_verdict_reverts_only_with_last_write_wins(spark):
     batches = [[("a", 0)] * 19 + [("a", 9)], [("a", 10)]]
-    paths = run_batches(spark, "test_reversal", batches)
-    clicks, log = det.read_clicks(spark, paths), det.read_window_log(spark, paths)
-    anym = det.labelled_store(clicks, log, DEFAULT, "any")
-    last = det.labelled_store(clicks, log, DEFAULT, "last")
-    assert anym.count() == 21
-    assert anym.filter("is_bot").count() == 20
-    assert last.filter("is_bot").count() == 19
-
-
-def test_restart_resumes_and_matches_one_run(spark):
-    clicks = [(ip, t) for t in range(0, 40) for ip in ("a", "b") for _ in range(1 + (ip == "a") + (t % 5 == 0) * 3)]
-    half = len(clicks) // 2
-    one = new_work_dir(spark, "test_one_run")
-    stage(spark, f"{one}/source", clicks, 0)
-    p1 = det.DetectorPaths.under(one)
-    det.run_detector(topic_file_stream(spark, f"{one}/source"), p1, DEFAULT)
-    two = new_work_dir(spark, "test_restart")
-    p2 = det.DetectorPaths.under(two)
-    stage(spark, f"{two}/source", clicks[:half], 0)
-    det.run_detector(topic_file_stream(spark, f"{two}/source"), p2, DEFAULT)
-    stage(spark, f"{two}/source", clicks[half:], half)
-    det.run_detector(topic_file_stream(spark, f"{two}/source"), p2, DEFAULT)
-    det.run_detector(topic_file_stream(spark, f"{two}/source"), p2, DEFAULT)
-
-    def store(paths):
-        s = det.labelled_store(det.read_clicks(spark, paths), det.read_window_log(spark, paths), DEFAULT, "any")
-        return sorted((r.partition, r.offset, r.event_id, r.is_bot) for r in s.collect())
-
-    a, b = store(p1), store(p2)
-    assert a == b
-    assert len({(r[0], r[1]) for r in b}) == len(clicks)
-    assert sum(r[3] for r in a) > 0
-
-
-def test_stream_equals_batch_in_one_trigger(spark):
-    clicks = [("a", t // 3) for t in range(90)] + [("b", t) for t in range(30)]
-    paths = run_batches(spark, "test_one_trigger", [clicks])
-    got = {r.offset: r.is_bot for r in det.labelled_store(det.read_clicks(spark, paths),
-                                                          det.read_window_log(spark, paths)).collect()}
-    table = spark.createDataFrame([(str(i), "click", ip, "u", T0 + t) for i, (ip, t) in enumerate(clicks)],
-                                  "event_id string, type string, ip string, url string, event_time bigint")
-    want = {int(r.event_id): r.is_bot for r in windows.detect_bots_windowed(table).collect()}
-    assert got == want
+    assert sum(stored(spark, run_batches(spark, "test_any", batches)).values()) == 20
+    last = stored(spark, run_batches(spark, "test_last", batches, "last"), "last")
+    assert len(last) == 21 and sum(last.values()) == 19
+
+
+def test_a_repeated_batch_changes_neither_sink(spark):
+    paths = run_batches(spark, "test_repeat", [[("a", 0)] * 15, [("a", 3)] * 5])
+    store, seconds = det.open_store(spark, paths), det.HourlyLog(spark, paths.seconds, det.SECOND_COUNTS)
+    before = sorted(store.writes().collect())
+    again = store.log.read().where(F.col("event_time") == T0 + 3).drop("batch_id", "is_bot")
+    again = spark.createDataFrame(again.collect(), again.schema)
+    rows = det.label_batch(again, 1, seconds, store)
+    store.write_batch(spark.createDataFrame(rows.collect(), rows.schema), 1)
+    assert sorted(store.writes().collect()) == before
+
+
+def test_stream_entry_point_fills_store_and_cache(spark):
+    root = new_work_dir(spark, "test_entry_point")
+    # One address is caught in time, one by clicks that arrive after the cache's expiry.
+    rows = topic_rows([("a", 0)] * 25 + [("b", 1)] + [("late", 0)] * 20)
+    rows = [(*r[:3], dt.datetime.fromtimestamp(T0 + (5 if i < 26 else 601), dt.timezone.utc), *r[4:]) for i, r in enumerate(rows)]
+    stage_topic_records(spark.createDataFrame(rows, TOPIC_RECORD), f"{root}/source")
+    det.detect_bots_stream(topic_file_stream(spark, f"{root}/source"), f"{root}/store", f"{root}/cache", f"{root}/ckpt",
+                           processing_time=None, available_now=True, clock="arrival").awaitTermination()
+    paths = det.DetectorPaths(f"{root}/store", f"{root}/cache", f"{root}/ckpt")
+    assert sum(stored(spark, paths).values()) == 45
+    cached = det.BotCache(spark, paths.cache).writes().select("ip", F.unix_seconds("last_bot_activity").alias("t")).collect()
+    assert [(r.ip, r.t) for r in cached] == [("a", T0)]
+
+
+def test_a_watermark_loses_late_clicks(spark):
+    clicks = spark.createDataFrame([(0, T0 + 1000), (1, T0 + 390), (1, T0 + 391)], "batch_id bigint, event_time bigint")
+    loss = {r.batch_id: (r.clicks, r.lost_clicks, r.watermark) for r in det.late_loss(clicks).collect()}
+    assert loss == {0: (1, 0, None), 1: (2, 1, T0 + 400)}
 
 
 def log_lines(spark):
@@ -167,41 +168,6 @@ def test_click_log_lines_round_trip(spark):
         [(t, i, u, e) for _, t, i, u, e in rows]
 
 
-def test_stream_entry_point_with_separate_locations(spark):
-    root = new_work_dir(spark, "test_entry_point")
-    stage(spark, f"{root}/source", [("a", 0)] * 25 + [("b", 1)], 0)
-    queries = det.detect_bots_stream(topic_file_stream(spark, f"{root}/source"), f"{root}/store", f"{root}/cache",
-                                     f"{root}/ckpt", ttl_minutes=10, processing_time=None, available_now=True,
-                                     clock="event_time")
-    for q in queries:
-        q.awaitTermination()
-    paths = det.DetectorPaths(f"{root}/store", f"{root}/cache", f"{root}/ckpt")
-    store = det.labelled_store(det.read_clicks(spark, paths), det.read_window_log(spark, paths))
-    assert store.filter("is_bot").count() == 25 and store.count() == 26
-    cached = det.BotCache(spark, paths.cache).writes().collect()
-    assert [r.ip for r in cached] == ["a"]
-
-
-def test_compacting_the_window_log_keeps_both_readings(spark):
-    batches = [[("a", 0)] * 19 + [("a", 9)], [("a", 10)], [("a", 11)] * 5, [("b", 12)] * 21]
-    paths = run_batches(spark, "test_compact", batches[:3])
-
-    def readings():
-        clicks, log = det.read_clicks(spark, paths), det.read_window_log(spark, paths)
-        return [sorted((r.offset, r.is_bot) for r in det.labelled_store(clicks, log, DEFAULT, m).collect())
-                for m in ("any", "last")]
-
-    before = readings()
-    last_batch = det.read_window_log(spark, paths).agg(F.max("batch_id")).first()[0]
-    det.compact_window_log(spark, paths, last_batch)
-    assert readings() == before
-    stage(spark, f"{paths.store.rsplit('/', 1)[0]}/source", batches[3], 26)
-    det.run_detector(topic_file_stream(spark, f"{paths.store.rsplit('/', 1)[0]}/source"), paths, DEFAULT)
-    after = readings()
-    assert after[0][:26] == before[0]
-    assert sum(b for _, b in after[0][26:]) == 21
-
-
 def test_landed_folder_reads_as_a_table(spark):
     from botwatch.streaming.sources import read_click_lines
     root = new_work_dir(spark, "test_landed_table")
@@ -209,22 +175,3 @@ def test_landed_folder_reads_as_a_table(spark):
     got = sorted((r.log_file, r.line_no, r.line) for r in read_click_lines(spark, f"{root}/landing").collect())
     want = sorted({(r.log_file, r.line_no, r.line) for r in log_lines(spark).collect()})
     assert got == want
-
-
-def test_window_log_compacts_itself_without_changing_the_store(spark):
-    batches = [[("a", 0)] * 19 + [("a", 9)], [("a", 10)], [("a", 11)] * 5, [("b", 12)] * 21]
-    plain = run_batches(spark, "test_no_compaction", batches)
-    root = new_work_dir(spark, "test_self_compaction")
-    paths = det.DetectorPaths.under(root)
-    offset = 0
-    for clicks in batches:
-        offset = stage(spark, f"{root}/source", clicks, offset)
-        det.run_detector(topic_file_stream(spark, f"{root}/source"), paths, DEFAULT, compact_every=2)
-
-    def readings(p):
-        c, log = det.read_clicks(spark, p), det.read_window_log(spark, p)
-        return [sorted((r.offset, r.is_bot) for r in det.labelled_store(c, log, DEFAULT, m).collect())
-                for m in ("any", "last")]
-
-    assert stream_logs.read_batches(spark, paths.window_segments).count() > 0
-    assert readings(paths) == readings(plain)
