@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import string
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -82,16 +83,15 @@ class ItemIndex:
         scores = summed(self.postings, len(self.items), open_blocks)
         return {int(n): float(scores[n]) for n in np.nonzero(scores >= self.needed - 1e-9)[0]}
 
-    def search(self, text: str) -> dict[int, tuple[float, int]]:
-        """For each item retrieved by some passage of the text: its best score, and that passage's first word."""
-        words = words_of(text)
+    def search(self, words: list[bytes]) -> dict[int, list[tuple[float, int]]]:
+        """For each item retrieved: the score and the first word of every passage that retrieves it."""
         # No passage scores higher than the whole text.
         known = {w for w in words if w in self.most}
         if not known or not self.retrieve(known):
             return {}
         most = np.array([self.most.get(w, 0.0) for w in words])
         # Passages are as long as two items and overlap by half, so each item lies whole in one.
-        size, found = 2 * self.window, {}
+        size, found = 2 * self.window, defaultdict(list)
         sums = np.concatenate([[0], np.cumsum(most)])
         for at in range(0, max(len(words) - self.window, 1), self.window):
             if sums[min(at + size, len(words))] - sums[at] < self.least_needed - 1e-6:
@@ -99,30 +99,46 @@ class ItemIndex:
             passage = {w for w in words[at:at + size] if w in self.most}
             if sum(self.most[w] for w in passage) >= self.least_needed - 1e-9:
                 for n, s in self.retrieve(passage).items():
-                    if s > found.get(n, (0, 0))[0]:
-                        found[n] = (s, at)
+                    found[n].append((s, at))
         return found
 
-    def overlap(self, n: int, passage: list[bytes]) -> tuple[float, float]:
-        """Shares of the item's question and answer whose word runs occur in the passage."""
+    def overlap(self, n: int, held: set[tuple[bytes, ...]]) -> tuple[float, float]:
+        """Shares of the item's question and answer whose word runs are among those held."""
         item = self.items[n][1]
         size = min(SHINGLE_WORDS, len(item))
-        held = {tuple(passage[i:i + size]) for i in range(len(passage) - size + 1)}
-        hits = [tuple(item[i:i + size]) in held for i in range(len(item) - size + 1)]
         covered = np.zeros(len(item), bool)
-        for i, hit in enumerate(hits):
-            if hit:
+        for i in range(len(item) - size + 1):
+            if tuple(item[i:i + size]) in held:
                 covered[i:i + size] = True
         cut = len(question_and_answer(item)[0])
         return float(covered[:cut].mean()) if cut else 1.0, float(covered[cut:].mean())
 
+    def confirmed(self, text: str, overlap: float) -> Iterator[tuple[int, float, float, float]]:
+        """Item number, score, question and answer overlap of each item that some passage confirms.
+
+        The score counts words in any order, so a passage can outscore the one that
+        holds the item: passages are tried from the best score down.
+        """
+        words, runs = words_of(text), {}
+        for n, passages in self.search(words).items():
+            size = min(SHINGLE_WORDS, len(self.items[n][1]))
+            for score, at in sorted(passages, key=lambda p: (-p[0], p[1])):
+                if (at, size) not in runs:
+                    passage = words[at:at + 2 * self.window]
+                    runs[at, size] = set(zip(*(passage[i:] for i in range(size))))
+                question, answer = self.overlap(n, runs[at, size])
+                if min(question, answer) >= overlap:
+                    yield n, score, question, answer
+                    break
+
 
 def find(docs: DataFrame, benchmark: DataFrame, threshold: float = THRESHOLD, overlap: float = OVERLAP) -> DataFrame:
     """One row per document (doc_id, text) and leaked item (item_id, text).
 
     Returns doc_id, item_id, score, question_overlap and answer_overlap. An item has
     leaked when a passage reaches ``threshold`` of the item's own BM25 score and holds
-    ``overlap`` of its question and of its answer. Null or wordless texts and items match nothing.
+    ``overlap`` of its question and of its answer; the best such passage counts.
+    Null or wordless texts and items match nothing.
     The items must fit in memory; a larger benchmark raises an error.
     """
     size = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -136,13 +152,9 @@ def find(docs: DataFrame, benchmark: DataFrame, threshold: float = THRESHOLD, ov
         for batch in batches:
             out = {k: [] for k in ("doc_id", "item_id", "score", "question_overlap", "answer_overlap")}
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-                hits = index.search(text) if text else {}
-                words = words_of(text) if hits else []
-                for n, (score, at) in hits.items():
-                    question, answer = index.overlap(n, words[at:at + 2 * index.window])
-                    if min(question, answer) >= overlap:
-                        for k, v in zip(out, (doc_id, index.items[n][0], score, question, answer)):
-                            out[k].append(v)
+                for n, *found in index.confirmed(text, overlap) if text else ():
+                    for k, v in zip(out, (doc_id, index.items[n][0], *found)):
+                        out[k].append(v)
             yield out
 
     return map_batches(docs.select("doc_id", "text"), task,
