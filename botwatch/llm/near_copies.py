@@ -3,7 +3,9 @@
 Each tree sends a document down a path of its minwise shingles: similar documents
 choose the same ones and stay together. Nodes are branched on until they are small,
 their documents are compared on full shingle sets, and independent trees repeat
-this until a pair at the threshold is as good as sure to have met.
+this until a pair at the threshold is as good as sure to have met. Nodes that stay
+large, such as pages of one site around the same boilerplate, are cut into blocks,
+and every two blocks that can hold an unknown link are compared.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ PASSES = (5, 15)
 FIRST_DEPTH, LAST_DEPTH = 4, 6
 #: Documents that are compared exhaustively in one node.
 NODE = 128
+#: Shingles in a block of a node that stays large; two blocks are held in memory at once.
+BLOCK_SHINGLES = 250_000
 
 
 @lru_cache(maxsize=500_000)
@@ -84,8 +88,8 @@ def linked_in_node(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return root
 
 
-def _nodes(open_rows: DataFrame) -> DataFrame:
-    """(node, id) of every node to compare, from rows of (id, path)."""
+def _nodes(open_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(node, id) of every node to compare, and of those that stay large, from rows of (id, path)."""
     done = []
     for depth in range(LAST_DEPTH - FIRST_DEPTH + 1):
         rows = open_rows.withColumn("node", F.col("path")[depth])
@@ -93,14 +97,36 @@ def _nodes(open_rows: DataFrame) -> DataFrame:
         rows = saved(rows.join(sizes, "node"), "nodes")
         done.append(rows.where(F.col("n") <= NODE).select("node", "id"))
         open_rows = rows.where(F.col("n") > NODE).select("id", "path")
-    # What stays together to the end is mostly one large group of copies. It is
-    # compared in blocks that share one document; every tree cuts other blocks.
+    # What stays together to the end is mostly one large group of copies. Blocks that
+    # share one document link most of it, which leaves few pairs of blocks to compare.
     blocks = F.ceil(F.col("n") / NODE)
     large = rows.where(F.col("n") > NODE).withColumn("block", F.explode(
         F.when(F.col("id") == F.col("anchor"), F.sequence(F.lit(0), blocks - 1))
         .otherwise(F.array(F.pmod(F.xxhash64("id", "node"), blocks)))))
     done.append(large.select(F.xxhash64("node", "block").alias("node"), "id"))
-    return reduce(DataFrame.union, done)
+    return reduce(DataFrame.union, done), large.select("node", "id")
+
+
+def _block_pairs(large: DataFrame, sizes: DataFrame, groups: DataFrame) -> DataFrame:
+    """(node, id) for every two blocks of each large node, unless all their documents are linked already.
+
+    ``sizes`` has n_shingles and ``groups`` the component_id of an id. A group that
+    fills a block gets blocks of its own (its ``part``); smaller ones share part 0.
+    """
+    rows = (large.join(sizes, "id").join(groups, "id", "left")
+            .select("node", "id", "n_shingles", F.coalesce("component_id", "id").alias("group")))
+    parts = rows.groupBy("node", "group").agg(F.sum("n_shingles").alias("held")).withColumn(
+        "part", F.when(F.col("held") >= BLOCK_SHINGLES, F.xxhash64("group")).otherwise(F.lit(0)))
+    counts = parts.groupBy("node", "part").agg(F.ceil(F.sum("held") / BLOCK_SHINGLES).alias("blocks"))
+    dealt = F.when(F.col("part") == 0, F.xxhash64("group")).otherwise(F.xxhash64("id"))
+    rows = saved(rows.join(parts.select("node", "group", "part"), ["node", "group"]).join(counts, ["node", "part"])
+                 .select("node", "id", "part", F.xxhash64("part", F.pmod(dealt, "blocks")).alias("block")), "blocks")
+    one = rows.select("node", "part", "block").distinct()
+    other = one.select("node", F.col("part").alias("other_part"), F.col("block").alias("other"))
+    pairs = (one.join(other, "node").where("block <= other and (part <> other_part or part = 0)")
+             .select("node", F.xxhash64("node", "block", "other").alias("pair"),
+                     F.explode(F.array_distinct(F.array("block", "other"))).alias("block")))
+    return rows.join(pairs, ["node", "block"]).select(F.col("pair").alias("node"), "id")
 
 
 def link(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -124,7 +150,8 @@ def link(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIM
     texts = docs.select("doc_id", "text")
     sketches = saved(map_batches(texts, sketch, "id long, n_shingles long, same binary, paths array<array<long>>"), "sketches")
     classes = saved(sketches.where("same is not null").groupBy("same")
-                    .agg(F.min("id").alias("id"), F.first("paths").alias("paths")), "classes")
+                    .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"),
+                         F.first("paths").alias("paths")), "classes")
     schema = "a long, b long"
     out = arrow_schema(schema)
 
@@ -135,11 +162,8 @@ def link(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIM
         moved = root != np.arange(len(ids))
         return pa.table([ids[moved], ids[root[moved]]], schema=out)
 
-    links, groups, first = None, None, 0
-    for count in PASSES:
-        paths = classes.select("id", F.explode(F.slice("paths", first + 1, count)).alias("path"))
-        first += count
-        nodes = _nodes(paths)
+    def compared(nodes: DataFrame, groups: DataFrame | None) -> DataFrame:
+        """Links within nodes (node, id) that hold more than one of the groups known so far."""
         if groups is not None:
             nodes = nodes.join(groups, "id", "left").withColumn("group", F.coalesce("component_id", "id"))
         else:
@@ -150,10 +174,21 @@ def link(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIM
                 .where("low <> high").groupBy("held", "n").agg(F.min("node").alias("node")))
         members = saved(nodes.join(held.select("node"), "node").groupBy("id").agg(F.collect_set("node").alias("nodes")), "members")
         wanted = texts.withColumnRenamed("doc_id", "id").join(members, "id").dropDuplicates(["id"])
-        found = saved(wanted.select(F.explode("nodes").alias("node"), "id", "text").groupBy("node")
-                      .applyInArrow(compare, schema), "copies")
+        return saved(wanted.select(F.explode("nodes").alias("node"), "id", "text").groupBy("node")
+                     .applyInArrow(compare, schema), "copies")
+
+    links, groups, large, first = None, None, [], 0
+    for count in PASSES:
+        paths = classes.select("id", F.explode(F.slice("paths", first + 1, count)).alias("path"))
+        first += count
+        nodes, stayed = _nodes(paths)
+        large.append(stayed)
+        found = compared(nodes, groups)
         links = found if links is None else links.union(found)
         groups = linked_groups(links)
+    pairs = saved(_block_pairs(reduce(DataFrame.union, large), classes.select("id", "n_shingles"), groups), "block-pairs")
+    if not pairs.isEmpty():
+        groups = linked_groups(links.union(compared(pairs, groups)))
     named = classes.join(groups, "id", "left").select("same", F.coalesce("component_id", "id").alias("component_id"))
     return (sketches.join(named, "same", "left")
             .select(F.col("id").alias("doc_id"), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))

@@ -44,6 +44,17 @@ def test_documents_link_as_by_brute_force(spark):
     assert near_copies.link(docs.limit(0)).count() == 0
 
 
+def test_copies_are_linked_among_pages_of_one_boilerplate(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "NODE", 8)
+    monkeypatch.setattr(near_copies, "BLOCK_SHINGLES", 5000, raising=False)
+    shared = [f"menu{i}" for i in range(174)]
+    # Documents 2k and 2k + 1 have 179 of 221 words in common for k < 40, all others 174 of 226.
+    rows = [(i, " ".join(shared + [f"a{i // 2 if i < 80 and w < 5 else -i}.{w}" for w in range(26)])) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_copies.link(docs, shingle_words=1).collect()}
+    assert got == {i: i - i % 2 if i < 80 else i for i in range(400)}
+
+
 def test_vectors_link_as_by_brute_force(spark):
     rng = np.random.default_rng(2)
     centres = rng.standard_normal((8, 16))
