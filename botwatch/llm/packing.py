@@ -16,7 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from botwatch.llm.tables import map_batches, saved
@@ -24,8 +24,10 @@ from botwatch.llm.tables import map_batches, saved
 SEQUENCE_TOKENS = 2048
 WINDOW_SEQUENCES = 64
 END_ID = 1
-#: Queues of their own; the sources with the fewest tokens share one more.
+#: Queues of their own, unless more sources have weights; the sources with the fewest tokens share one more.
 MAX_QUEUES = 512
+#: Tokens of the shared queue that are put in order at once, about.
+SLICE_TOKENS = 1 << 20
 
 #: How byte-level BPE vocabularies of this family split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -179,6 +181,26 @@ class Schedule:
                 w += 1
 
 
+def _spread(rows: DataFrame, total: int) -> DataFrame:
+    """Documents of the sources that share a queue, with ``first`` counted over the whole queue.
+
+    Each document comes where it lies within its own source, relative to that source's
+    ``source_tokens``, so every stretch of the queue holds the sources in proportion.
+    """
+    # Sources of one document would all lie at the start without a shift of their own.
+    shift = F.pmod(F.xxhash64("source"), F.lit(1 << 20)) / F.lit(1 << 20)
+    rows = (rows.withColumn("at", (F.col("first") + shift * F.col("doc_tokens")) / F.col("source_tokens"))
+            .withColumn("slice", F.floor(F.col("at") * (total // SLICE_TOKENS + 1))))
+
+    def before(tokens: str, order: WindowSpec) -> Column:
+        return F.coalesce(F.sum(tokens).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    starts = (rows.groupBy("slice").agg(F.sum("doc_tokens").alias("n"))
+              .select("slice", before("n", Window.orderBy("slice")).alias("start")))
+    within = before("doc_tokens", Window.partitionBy("slice").orderBy("at", "source", "first"))
+    return rows.withColumn("first", within).join(starts, "slice").withColumn("first", F.col("start") + F.col("first"))
+
+
 def pack(docs: DataFrame, tokenizer: str, weights: dict[str, float] | None = None,
          sequence_tokens: int = SEQUENCE_TOKENS, window_sequences: int = WINDOW_SEQUENCES) -> DataFrame:
     """Pieces of documents (doc_id, text, source) laid into full token sequences.
@@ -199,19 +221,25 @@ def pack(docs: DataFrame, tokenizer: str, weights: dict[str, float] | None = Non
     total = sources.agg(F.sum("n")).first()[0] or 0
     # A queue needs a token in every window; smaller sources share the last queue.
     least = total // (sequence_tokens * window_sequences) + 1
-    own = (sources.where((F.col("n") >= least) | F.col("source").isin(*(weights or {})))
-           .orderBy(F.desc("n"), "source").limit(MAX_QUEUES).collect())
+    weighted = F.col("source").isin(*(weights or {}))
+    own = (sources.where((F.col("n") >= least) | weighted)
+           .orderBy(weighted.desc(), F.desc("n"), "source").limit(max(MAX_QUEUES, len(weights or {}))).collect())
     queue_of = {r.source: i for i, r in enumerate(own)}
     totals = [r.n for r in own] + [total - sum(r.n for r in own)]
     target = [(weights or {}).get(r.source, 0.0) if weights else float(r.n) for r in own]
     schedule = Schedule(totals, target + [0.0 if weights else float(totals[-1])], sequence_tokens * window_sequences)
     names = F.create_map(*[F.lit(x) for kv in queue_of.items() for x in kv]) if queue_of else None
     queue = F.coalesce(names[F.col("source")], F.lit(len(own))) if queue_of else F.lit(0)
-    order = Window.partitionBy("queue").orderBy("part", "source").rowsBetween(Window.unboundedPreceding, -1)
-    bases = shares.withColumn("queue", queue).select(
-        "part", "source", "queue", F.coalesce(F.sum("n").over(order), F.lit(0)).alias("base"))
-    rows = tokens.join(bases, ["part", "source"]).select(
-        "doc_id", "source", "queue", (F.col("base") + F.col("before")).alias("first"), "doc_tokens", "ids")
+    of_source = Window.partitionBy("source")
+    order = of_source.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    bases = shares.select("part", "source", queue.alias("queue"), F.coalesce(F.sum("n").over(order), F.lit(0)).alias("base"),
+                          F.sum("n").over(of_source).alias("source_tokens"))
+    rows = tokens.join(bases, ["part", "source"]).withColumn("first", F.col("base") + F.col("before"))
+    columns = ["doc_id", "source", "queue", "first", "doc_tokens", "ids"]
+    if totals[-1]:
+        shared = _spread(rows.where(F.col("queue") == len(own)), totals[-1])
+        rows = rows.where(F.col("queue") < len(own)).select(columns).union(shared.select(columns))
+    rows = rows.select(columns)
 
     def task(batches):
         for batch in batches:
