@@ -8,6 +8,7 @@ window, per character class, with counts updated as the window moves.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from math import log2
 
 from pyspark.sql import DataFrame
@@ -25,9 +26,9 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 WINDOW = 20
 #: Bits a character from which a window looks random, by character class.
 THRESHOLDS = {"hex": 3.0, "alphanumeric": 3.7, "base64": 3.8}
-#: Strings that look random but are no secrets: UUIDs, placeholders, sequences.
-ALLOWED = (r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", r"(?i).*example.*",
-           r"(?i).*(abcdefgh|01234567|12345678).*")
+#: What looks random but is no secret: whole UUIDs, and parts between separators that hold a placeholder or sequence.
+ALLOWED = (r"\A[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}\Z",
+           r"(?i)(?<![a-z0-9])[a-z0-9]*(example|abcdefgh|01234567|12345678)[a-z0-9]*")
 MASK = "[SECRET]"
 
 _TERMS = [0.0] + [n * log2(n) for n in range(1, WINDOW + 1)]
@@ -60,6 +61,16 @@ def random_span(text: str, threshold: float, window: int = WINDOW) -> tuple[int,
     return None if first is None else (first, last)
 
 
+def unlisted(text: str, allowed: list[re.Pattern]) -> Iterator[tuple[int, str]]:
+    """Stretches of a candidate that no allowed pattern matches, with their offsets."""
+    at = 0
+    for start, end in sorted(m.span() for a in allowed for m in a.finditer(text)):
+        if start > at:
+            yield at, text[at:start]
+        at = max(at, end)
+    yield at, text[at:]
+
+
 def find(text: str, allowed: list[re.Pattern]) -> list[tuple[int, int, int]]:
     """(start, kind number, end) of every secret, in order."""
     spans = []
@@ -69,9 +80,10 @@ def find(text: str, allowed: list[re.Pattern]) -> list[tuple[int, int, int]]:
     spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     for m in CANDIDATE.finditer(text):
-        kind = character_class(m[0])
-        if kind and not any(a.fullmatch(m[0]) for a in allowed) and (found := random_span(m[0], THRESHOLDS[kind])):
-            spans.append((m.start() + found[0], 3, m.start() + found[1]))
+        for at, part in unlisted(m[0], allowed) if character_class(m[0]) else ():
+            kind = character_class(part)
+            if kind and (found := random_span(part, THRESHOLDS[kind])):
+                spans.append((m.start() + at + found[0], 3, m.start() + at + found[1]))
     return sorted(spans)
 
 
@@ -88,9 +100,9 @@ def mask(text: str, spans: list[tuple[int, int, int]]) -> str:
 def scan(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
     """One row per document (doc_id, text): its secrets and the text without them.
 
-    ``spans`` lists kind, start and end (code points, end exclusive). Strings that
-    fully match an ``allowed`` pattern aren't judged by entropy. A null text has no
-    secrets and stays null; repeated rows each give a row.
+    ``spans`` lists kind, start and end (code points, end exclusive). What an
+    ``allowed`` pattern matches isn't judged by entropy, the rest of the string is.
+    A null text has no secrets and stays null; repeated rows each give a row.
     """
     def task(batches):
         rules = [re.compile(a) for a in allowed]
