@@ -87,13 +87,13 @@ class LanguageModel:
 
 
 def train(docs: DataFrame, sample: int = SAMPLE, families: dict[str, tuple[str, ...]] | None = None) -> LanguageModel:
-    """Learn from documents (text, lang), about ``sample`` of each language.
+    """Learn every language of documents (text, lang) from about ``sample`` of its texts.
 
     Rows without a language or a letter teach nothing; with no rows left, the
     model calls every text unknown.
     """
     rows = docs.select("text", F.col("lang").cast("string").alias("lang")).where("text is not null and lang is not null")
-    sizes = {r.lang: r["count"] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(200).collect()}
+    sizes = {r.lang: r["count"] for r in rows.groupBy("lang").count().orderBy("lang").collect()}
     if not sizes:
         return LanguageModel()
     # The same text always falls on the same side, so copies don't crowd out others.
