@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botwatch.llm import language, leaks, licences, near_copies, packing, passages, quality, secrets, toxicity, vectors
+from botwatch.llm import bpe, language, leaks, licences, near_copies, packing, passages, quality, secrets, toxicity, vectors
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -83,3 +83,10 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without passages of 200 bytes that occur elsewhere."""
     left = passages.remove_repeats(table(spark, sf_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many ids each document has in a vocabulary for many languages, with digests of the ids and of the text they give back."""
+    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    rows = bpe.decode(bpe.encode(table(spark, sf_dir, "documents"), ranks), ranks)
+    return rows.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("data", 256).alias("decoded_sha256"))
