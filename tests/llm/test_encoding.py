@@ -37,25 +37,26 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, ranks):
 
 def test_every_character_is_split_as_by_tiktoken(ranks):
     known = tiktoken.Encoding("known", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    encoder = bpe.Encoder(ranks, bpe.SPLIT_PATTERN)
+    encoder = bpe.Encoder(ranks, bpe.Merges(ranks), bpe.SPLIT_PATTERN)
     text = "".join(f"a{chr(c)} {chr(c)}1{chr(c)}." for c in range(0x3400) if chr(c).isprintable() or c < 0x100)
-    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == known.encode_ordinary(text)
-
-
-def test_rank_queue_gives_lowest_rank_and_leftmost_place_first():
-    rng = random.Random(5)
-    queue, held = bpe.RankQueue(300_000), []
-    for _ in range(4000):
-        if rng.random() < 0.55:
-            held.append((rng.choice([0, 63, 64, 4095, 4096, 299_999, rng.randrange(300_000)]), rng.randrange(50)))
-            queue.push(*held[-1])
+    assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == known.encode_ordinary(text)
+
+
+def test_rank_queue_gives_the_lowest_rank_from_left_to_right():
+    rng = np.random.default_rng(5)
+    queue, held = bpe.RankQueue(300_000), {}
+    for _ in range(3000):
+        if rng.random() < 0.5:
+            ranks = rng.choice([0, 63, 64, 4095, 4096, 299_999, rng.integers(300_000)], rng.integers(4))
+            places = rng.integers(0, 1000, len(ranks))
+            queue.add(ranks, places)
+            for rank, place in zip(ranks.tolist(), places.tolist()):
+                held.setdefault(rank, []).append(place)
+        elif held:
+            rank, places = queue.take()
+            assert rank == min(held) and places.tolist() == sorted(held.pop(rank))
         else:
-            assert queue.pop() == (min(held) if held else None)
-            held.remove(min(held)) if held else None
-    while held:
-        assert queue.pop() == min(held)
-        held.remove(min(held))
-    assert queue.pop() is None
+            assert queue.take() is None
 
 
 def is_near(a: str, b: str) -> bool:
