@@ -4,8 +4,8 @@ Candidates are found by pivotal grams. All bigrams have one order, rare ones fir
 word's gram prefix is its three rarest; two of them that don't overlap are its pivots.
 A single edit can't reach both pivots. So of two near words, the one whose prefix ends
 first has a pivot that the other holds in its prefix, at the same distance from the
-start or the end, with everything on that side equal. Words meet on this side of the
-gram and are then compared letter by letter.
+start or the end, with everything on that side equal. Of what lies beyond the gram, one
+half is equal as well. Words meet on what is equal and are then compared letter by letter.
 """
 
 from __future__ import annotations
@@ -77,6 +77,17 @@ def pivots(word: str, prefix: list[int], ranks: dict[str, int]) -> tuple[int, in
     return two[1], two[2]
 
 
+def meeting_keys(word: str, end: int, length: int) -> tuple[str, str]:
+    """What ``word`` shares with a near word of ``length`` letters if both are equal up to ``end``.
+
+    The edit lies in one half of the other's rest, so they also share the half before
+    it or the half after it.
+    """
+    half = (length - end) // 2
+    rest = length - end - half
+    return f"{length}<{word[:end + half]}", f"{length}>{word[:end]}>{word[len(word) - rest:]}"
+
+
 def near_pairs(words: DataFrame) -> DataFrame:
     """Pairs (word, near) of distinct words of at least ``MIN_LETTERS`` letters that differ by one edit, both ways round.
 
@@ -90,20 +101,24 @@ def near_pairs(words: DataFrame) -> DataFrame:
 
     def task(batches):
         for batch in batches:
-            out = {"word": [], "side": [], "is_pivot": []}
-            for word in batch["word"].to_pylist():
-                prefix = gram_prefix(word, ranks)
-                chosen = pivots(word, prefix, ranks)
-                for p in prefix:
-                    out["word"] += [word] * 2
-                    out["side"] += ["<" + word[:p + 2], ">" + word[p:]]
-                    out["is_pivot"] += [p in chosen] * 2
-            yield out
-
-    sides = saved(map_batches(words.select("word"), task, "word string, side string, is_pivot boolean"), "sides")
-    found = (sides.where("is_pivot").select("side", "word").join(sides.select("side", F.col("word").alias("near")), "side")
-             .where((F.col("word") != F.col("near")) & (F.abs(F.length("word") - F.length("near")) <= 1)
-                    & (F.levenshtein("word", "near", 1) == 1)).select("word", "near"))
+            for part in range(0, len(batch), 1000):
+                out = {"word": [], "key": [], "is_pivot": []}
+                for word in batch["word"].slice(part, 1000).to_pylist():
+                    n, prefix = len(word), gram_prefix(word, ranks)
+                    chosen = pivots(word, prefix, ranks)
+                    held = [(side, text, end) for p in prefix for side, text, end in (("", word, p + 2), ("-", word[::-1], n - p))]
+                    sought = [(side, text, end) for side, text, end in held if (end - 2 if side == "" else n - end) in chosen]
+                    keys = [side + k for side, text, end in held for k in meeting_keys(text, end, n)]
+                    pivot_keys = [side + k for side, text, end in sought for m in (n - 1, n, n + 1) if m >= end for k in meeting_keys(text, end, m)]
+                    out["key"] += keys + pivot_keys
+                    out["word"] += [word] * (len(keys) + len(pivot_keys))
+                    out["is_pivot"] += [False] * len(keys) + [True] * len(pivot_keys)
+                yield out
+
+    keys = map_batches(words.select("word"), task, "word string, key string, is_pivot boolean")
+    keys = saved(keys.select("word", F.xxhash64("key").alias("key"), "is_pivot"), "keys")
+    found = (keys.where("is_pivot").select("key", "word").join(keys.where("not is_pivot").select("key", F.col("word").alias("near")), "key")
+             .where((F.col("word") != F.col("near")) & (F.levenshtein("word", "near", 1) == 1)).select("word", "near"))
     return found.union(found.select("near", "word")).distinct()
 
 
