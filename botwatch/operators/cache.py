@@ -64,6 +64,28 @@ def active_bots(writes: DataFrame, as_of: Column, ttl_minutes: int = 10, expiry:
     raise ValueError("expiry must be 'event_time' or 'write_time'")
 
 
+def cached_on_arrival(clicks: DataFrame, writes: DataFrame, ttl_minutes: int = 10) -> DataFrame:
+    """Add to each click whether its address was cached when it arrived: blocked, last_bot_activity.
+
+    ``clicks`` have ``ip`` and ``arrived_at``. Only writes made by then count, with the
+    event-time expiry: the latest activity they tell of plus the TTL must be after the
+    arrival. An as-of join without a join of clicks and writes: both lie in one time line
+    for each address and minute, and what earlier minutes knew is carried into it, so a
+    busy address is spread over many tasks.
+    """
+    minute = _floor_div(F.unix_micros("at"), _MINUTE_US).alias("minute")
+    line = (clicks.withColumn("at", F.col("arrived_at")).withColumn("is_click", F.lit(True))
+            .unionByName(writes.select("ip", F.col("written_at").alias("at"), F.col("last_bot_activity").alias("told"),
+                                       F.lit(False).alias("is_click")), allowMissingColumns=True)).select("*", minute)
+    earlier = Window.partitionBy("ip").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    carried = line.groupBy("ip", "minute").agg(F.max("told").alias("told")).select("ip", "minute", F.max("told").over(earlier).alias("carried"))
+    so_far = Window.partitionBy("ip", "minute").orderBy("at", "is_click").rowsBetween(Window.unboundedPreceding, 0)
+    known = F.greatest(F.max("told").over(so_far), "carried")
+    seen = line.join(carried, ["ip", "minute"]).withColumn("_known", known).where("is_click")
+    blocked = F.coalesce(F.col("_known") + _ttl(ttl_minutes) > F.col("arrived_at"), F.lit(False))
+    return seen.select(*clicks.columns, blocked.alias("blocked"), F.when(blocked, F.col("_known")).alias("last_bot_activity"))
+
+
 def cache_write_delay(writes: DataFrame) -> DataFrame:
     """Per cache batch: entries written and the delay from bot activity to the write, in seconds."""
     delay = (F.unix_micros("written_at") - F.unix_micros("last_bot_activity")) / F.lit(1_000_000)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
-from botwatch.schemas import STORE_KEY, STORE_WRITE
+from botwatch.schemas import CORRECTION, STORE_KEY, STORE_WRITE
 
 
 def _carried(writes: DataFrame) -> list[str]:
@@ -135,6 +135,41 @@ def store_write_amplification(writes: DataFrame) -> DataFrame:
     )
 
 
+def both_verdicts(writes: DataFrame, corrections: DataFrame | None = None) -> DataFrame:
+    """One row per key with its verdict by either rule: any_bot, last_bot, and batch_id, its latest batch.
+
+    A correction replaces the verdicts of all batches up to its ``after_batch``; of
+    several, the newest counts.
+    """
+    carried = _carried(writes)
+    rows = writes.withColumn("_fix", F.lit(None).cast("struct<batch_id:bigint,after_batch:bigint,is_bot:boolean>"))
+    if corrections is not None:
+        fixes = corrections.select(*STORE_KEY, F.struct("batch_id", "after_batch", "is_bot").alias("_fix"))
+        rows = rows.unionByName(fixes, allowMissingColumns=True)
+    merged = rows.groupBy(*STORE_KEY).agg(
+        F.max(F.when(F.col("_fix").isNull(), F.struct("batch_id", "is_bot", *carried))).alias("_last"),
+        F.max(F.when(F.col("is_bot"), F.col("batch_id"))).alias("_true"),
+        F.max("_fix").alias("_fix")).where("_last is not null")
+    after = F.coalesce(F.col("_fix.after_batch"), F.lit(-(1 << 63)))
+    fixed = F.coalesce(F.col("_fix.is_bot"), F.lit(False))
+    return merged.select(
+        *STORE_KEY, *[F.col("_last")[c].alias(c) for c in carried], F.col("_last.batch_id").alias("batch_id"),
+        (F.coalesce(F.col("_true") > after, F.lit(False)) | fixed).alias("any_bot"),
+        F.when(F.col("_last.batch_id") > after, F.col("_last.is_bot")).otherwise(fixed).alias("last_bot"))
+
+
+def condensed(writes: DataFrame) -> DataFrame:
+    """The fewest writes that read the same by either rule and with later writes.
+
+    Each key keeps its latest write and, where that says false, the latest one that said true.
+    """
+    carried = _carried(writes)
+    state = F.struct("batch_id", "is_bot", *carried)
+    kept = writes.groupBy(*STORE_KEY).agg(F.max(state).alias("_last"), F.max(F.when(F.col("is_bot"), state)).alias("_true"))
+    both = F.array_compact(F.array("_last", F.when(~F.col("_last.is_bot"), F.col("_true"))))
+    return kept.select(*STORE_KEY, F.inline(both)).select(*writes.columns)
+
+
 #: Compacted tables whose write has finished.
 COMPLETED = "through long, folder string"
 
@@ -182,7 +217,7 @@ class EventStore:
 
     Micro-batches go to an ``HourlyLog``. Catch-up runs write named segments beside
     it, so neither can replace the other's rows. A compacted table stands for all
-    batches it covers.
+    batches it covers. Corrections replace verdicts that are already stored.
     ``taken_over`` is a write log kept elsewhere that the store reads in place, and
     ``extra`` names further columns that clicks carry.
     """
@@ -192,6 +227,7 @@ class EventStore:
         self.spark, self.path, self.taken_over = spark, path.rstrip("/"), taken_over
         self.schema = StructType(STORE_WRITE.fields + extra.fields)
         self.log = HourlyLog(spark, f"{self.path}/batches", self.schema)
+        self.corrections = HourlyLog(spark, f"{self.path}/corrections", CORRECTION)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """The store's columns; those that ``rows`` lacks are null."""
@@ -199,7 +235,25 @@ class EventStore:
                              for f in self.schema])
 
     def write_batch(self, labelled: DataFrame, batch_id: int) -> None:
+        """Store a micro-batch, then record that it is complete."""
         self.log.write(self._conformed(labelled), batch_id)
+        self.spark.range(1).write.mode("overwrite").parquet(f"{self.path}/finished/batch_id={int(batch_id)}")
+
+    def last_finished(self) -> int:
+        """The largest batch that was written completely, or -1."""
+        done = read_if_present(self.spark, f"{self.path}/finished", "id long, batch_id long").agg(F.max("batch_id")).first()[0]
+        return -1 if done is None else done
+
+    def correct(self, verdicts: DataFrame) -> DataFrame:
+        """Replace stored verdicts; returns the corrections as written.
+
+        ``verdicts`` has the key, ``after_batch`` (the latest batch taken into account),
+        ``was_bot`` and ``is_bot``. Batches that come later may change them again.
+        """
+        newest = self.corrections.read().agg(F.max("batch_id")).first()[0]
+        number = 0 if newest is None else newest + 1
+        self.corrections.write(verdicts, number)
+        return self.corrections.read().where(F.col("batch_id") == number)
 
     def write_segment(self, writes: DataFrame, name: str) -> None:
         """Keep ``writes``, which carry their own batch ids, as one segment, replacing that of the same name."""
@@ -220,14 +274,15 @@ class EventStore:
     def compact(self) -> None:
         """Merge all finished batches into one table, which readers use from then on.
 
-        Keeps the ``any`` reading. The table counts once it is listed as complete;
-        until then, and if writing it fails, the log stays in use.
+        Both readings stay as they are. A batch that is still being written, or that
+        failed and will be repeated, stays in the log. The table counts once it is listed
+        as complete; until then, and if writing it fails, the log stays in use.
         """
-        through = self.log.read().agg(F.max("batch_id")).first()[0]
-        if through is None or through <= self._newest_table()[0]:
+        through = self.last_finished()
+        if through <= self._newest_table()[0]:
             return
         folder = f"compacted/{uuid.uuid4().hex}"
-        done = compacted_as_writes(compact_event_store(self._batches().where(F.col("batch_id") <= through)))
+        done = condensed(self._batches().where(F.col("batch_id") <= through))
         write_compacted_store(done, f"{self.path}/{folder}")
         self.spark.createDataFrame([(through, folder)], COMPLETED).write.mode("append").parquet(f"{self.path}/completed")
 
@@ -245,14 +300,20 @@ class EventStore:
 
     def clicks_at(self, seconds: DataFrame, hours: list[int], before: int, merge: str = "any") -> DataFrame:
         """Clicks stored by batches before ``before`` at any of ``seconds`` (ip, event_time), all within ``hours``."""
-        return merged(self.log.read(hours, before).join(seconds, ["ip", "event_time"], "left_semi"), merge)
+        at = lambda log, through: log.read(hours, through).join(seconds, ["ip", "event_time"], "left_semi")
+        return chosen(both_verdicts(at(self.log, before), at(self.corrections, None)), merge)
+
+    def verdicts(self) -> DataFrame:
+        """Every stored click with its verdict by either rule (``both_verdicts``)."""
+        return both_verdicts(self.writes(), self.corrections.read())
 
     def read(self, merge: str = "any") -> DataFrame:
-        return merged(self.writes(), merge)
+        return chosen(self.verdicts(), merge)
 
 
-def merged(writes: DataFrame, merge: str) -> DataFrame:
-    """A write log as one row per key, by the rule ``any`` or ``last``."""
+def chosen(verdicts: DataFrame, merge: str) -> DataFrame:
+    """Stored clicks with ``is_bot`` by the rule ``any`` or ``last``; the latter keeps ``batch_id``."""
     if merge not in ("any", "last"):
         raise ValueError("merge must be 'any' or 'last'")
-    return merge_event_store(writes) if merge == "any" else merge_event_store_last(writes)
+    rows = verdicts.withColumn("is_bot", F.col(f"{merge}_bot")).drop("any_bot", "last_bot")
+    return rows.select(*[c for c in rows.columns if c != "batch_id"], *(["batch_id"] if merge == "last" else []))

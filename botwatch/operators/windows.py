@@ -206,3 +206,27 @@ def peak_window_rate(clicks: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFr
         F.min(F.struct((-F.col("_w")).alias("neg"), F.col("_start").alias("start"))).alias("_b"))
     return best.select("ip", "clicks", (-F.col("_b.neg")).alias("peak_clicks"),
                        F.col("_b.start").alias("peak_window_start"))
+
+
+def bot_label_delay(clicks: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFrame:
+    """Bot clicks with ``recognisable_at``: when a window holding them first had enough clicks.
+
+    ``clicks`` have ``arrived_at`` beside ip and event_time; repeated rows count. A click
+    is recognisable once ``min_clicks`` clicks of one of its windows have arrived, itself
+    included. A window's first arrivals are among the first arrivals of its seconds, so
+    no more than ``min_clicks`` a second are passed on, however busy an address is.
+    """
+    clicks = valid_clicks(clicks)
+
+    def first(rows: DataFrame, *keys: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy("arrived_at"))
+        return rows.withColumn("_place", place).where(F.col("_place") <= cfg.min_clicks)
+
+    arrivals = first(clicks.select("ip", "event_time", "arrived_at"), "ip", "event_time")
+    held = arrivals.select("ip", "arrived_at", F.explode(window_starts(F.col("event_time"), cfg)).alias("start"))
+    known = first(held, "ip", "start").where(F.col("_place") == cfg.min_clicks)
+    seconds = F.sequence(F.col("start"), F.col("start") + F.lit(cfg.window_seconds - 1))
+    known = (known.select("ip", "arrived_at", F.explode(seconds).alias("event_time"))
+             .groupBy("ip", "event_time").agg(F.min("arrived_at").alias("_known")))
+    return (clicks.join(known, ["ip", "event_time"])
+            .withColumn("recognisable_at", F.greatest("arrived_at", "_known")).drop("_known"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from botwatch.config import DEFAULT
 from botwatch.functions.time import epoch_to_timestamp, valid_click
-from botwatch.operators import reports, sessions, windows
+from botwatch.operators import reports, sessions, visits, windows
 from botwatch.session import new_work_dir
 from botwatch.sources.tables import read_click_events
 
@@ -150,3 +150,8 @@ def detector_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bot_session_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per bot session of the burst rule: ban interval, active seconds, clicks and bot clicks."""
     return sessions.bot_session_lengths(read_click_events(spark, tables_dir), DEFAULT)
+
+
+def visits_without_bots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits of each address with entry and exit page, bot clicks removed."""
+    return visits.visits_without_bots(read_click_events(spark, tables_dir))

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botwatch.config import DEFAULT
-from botwatch.operators import store, windows
+from botwatch.operators import repair, store, windows
+from botwatch.operators.decode import decode_valid_clicks
 from botwatch.session import new_work_dir
-from botwatch.sources.tables import read_click_events, read_store_writes
+from botwatch.sources.tables import read_click_events, read_store_writes, read_topic_records
 
 # The busiest address of the sample data, the default subject of a history lookup.
 DEFAULT_HISTORY_IP = "203.0.113.77"
@@ -71,3 +72,19 @@ def backfill(es: store.EventStore, clicks: DataFrame, name: str) -> DataFrame:
 def store_write_amplification(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per store batch: keys written, first-time keys and rewritten keys."""
     return store.store_write_amplification(read_store_writes(spark, tables_dir))
+
+
+def _taken_over(spark: SparkSession, tables_dir: str) -> store.EventStore:
+    """A store that reads the existing write log in place and keeps its own writes beside it."""
+    return store.EventStore(spark, new_work_dir(spark, "event_store"), read_store_writes(spark, tables_dir))
+
+
+def restore_lost_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add the topic's clicks that the event store lacks; returns what was missing, with labels."""
+    clicks = decode_valid_clicks(read_topic_records(spark, tables_dir))
+    return repair.restore_lost_clicks(_taken_over(spark, tables_dir), clicks, DEFAULT)
+
+
+def relabel_event_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correct stored verdicts that differ from the window rule over the whole store; returns the corrections."""
+    return repair.relabel(_taken_over(spark, tables_dir), DEFAULT)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from botwatch.operators import decode, reports
+from botwatch.operators import decode, reports, windows
 from botwatch.session import new_work_dir
 from botwatch.sources.tables import read_store_writes, read_topic_records
 
@@ -58,3 +59,10 @@ def reconcile_store_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_clicks_by_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per address: topic clicks, clicks over ten minutes late on arrival, largest lag."""
     return reports.late_clicks_by_ip(read_topic_records(spark, tables_dir))
+
+
+def bot_label_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each bot click, when enough clicks had arrived to recognise it."""
+    clicks = decode.decode_valid_clicks(read_topic_records(spark, tables_dir), ["partition", "offset", "timestamp"])
+    delays = windows.bot_label_delay(clicks.select("partition", "offset", "ip", "event_time", F.col("timestamp").alias("arrived_at")))
+    return delays.select("partition", "offset", "ip", "event_time", "arrived_at", "recognisable_at")

@@ -53,6 +53,13 @@ STORE_KEY = ["ip", "event_time", "event_id"]
 # One write of the event store's micro-batch log.
 STORE_WRITE = T.StructType([T.StructField("batch_id", T.LongType())] + STORE_ROW.fields)
 
+# A verdict that replaces those written up to ``after_batch``; ``batch_id`` counts the corrections of a store.
+CORRECTION = T.StructType([T.StructField("batch_id", T.LongType())] + STORE_ROW.fields[:3] + [
+    T.StructField("after_batch", T.LongType()),
+    T.StructField("was_bot", T.BooleanType()),
+    T.StructField("is_bot", T.BooleanType()),
+])
+
 # One write to the bot cache; ip is the key.
 CACHE_WRITE = T.StructType([
     T.StructField("batch_id", T.LongType()),
