@@ -10,7 +10,7 @@ and every two blocks that can hold an unknown link are compared.
 
 from __future__ import annotations
 
-from functools import lru_cache, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from botwatch.llm.tables import arrow_schema, linked_groups, map_batches, saved
+from botwatch.llm.tables import arrow_schema, likely_among, linked_groups, map_batches, saved
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
@@ -32,17 +32,26 @@ NODE = 128
 BLOCK_SHINGLES = 250_000
 
 
-@lru_cache(maxsize=500_000)
-def _word_hash(word: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(word)
+#: Words whose hashes a task remembers.
+_REMEMBERED = 300_000
 
 
-def shingles(text: str | None, size: int) -> np.ndarray:
+class WordHashes(dict):
+    """64-bit hashes of words; the most recent ones are remembered for as long as a task runs."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= _REMEMBERED:
+            self.clear()
+        self[word] = found = xxhash.xxh3_64_intdigest(word)
+        return found
+
+
+def shingles(text: str | None, size: int, hashes: WordHashes) -> np.ndarray:
     """Sorted distinct hashes of a text's word runs; ASCII case and white space don't matter."""
     words = text.encode("utf-8", "replace").lower().split() if text else []
     if not words:
         return np.zeros(0, np.uint64)
-    h = np.array([_word_hash(w) for w in words], np.uint64)
+    h = np.array([hashes[w] for w in words], np.uint64)
     size = min(size, len(h))
     mixed = np.full(len(h) - size + 1, size, np.uint64)
     for i in range(size):
@@ -93,8 +102,8 @@ def _nodes(open_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     done = []
     for depth in range(LAST_DEPTH - FIRST_DEPTH + 1):
         rows = open_rows.withColumn("node", F.col("path")[depth])
-        sizes = rows.groupBy("node").agg(F.count("*").alias("n"), F.min("id").alias("anchor")).where("n > 1")
-        rows = saved(rows.join(sizes, "node"), "nodes")
+        sizes = saved(rows.groupBy("node").agg(F.count("*").alias("n"), F.min("id").alias("anchor")).where("n > 1"), "node-sizes")
+        rows = saved(likely_among(rows, sizes, "node").join(sizes, "node"), "nodes", instead_of=[sizes])
         done.append(rows.where(F.col("n") <= NODE).select("node", "id"))
         open_rows = rows.where(F.col("n") > NODE).select("id", "path")
     # What stays together to the end is mostly one large group of copies. Blocks that
@@ -140,9 +149,10 @@ def link(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIM
     factors = np.random.default_rng(5).integers(1, 1 << 63, trees * LAST_DEPTH, np.uint64) * np.uint64(2) + np.uint64(1)
 
     def sketch(batches):
+        hashes = WordHashes()
         for batch in batches:
             ids, texts = (c.to_pylist() for c in batch.columns)
-            sets = [shingles(t, shingle_words) for t in texts]
+            sets = [shingles(t, shingle_words, hashes) for t in texts]
             yield {"id": ids, "n_shingles": [len(s) for s in sets],
                    "same": [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets],
                    "paths": [_paths(s, factors).tolist() if len(s) else [] for s in sets]}
@@ -158,7 +168,8 @@ def link(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIM
     def compare(group: pa.Table) -> pa.Table:
         group = group.sort_by("id")
         ids = np.array(group["id"].to_pylist())
-        root = linked_in_node([shingles(t, shingle_words) for t in group["text"].to_pylist()], percent)
+        hashes = WordHashes()
+        root = linked_in_node([shingles(t, shingle_words, hashes) for t in group["text"].to_pylist()], percent)
         moved = root != np.arange(len(ids))
         return pa.table([ids[moved], ids[root[moved]]], schema=out)
 
@@ -173,7 +184,7 @@ def link(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIM
                                           F.min("group").alias("low"), F.max("group").alias("high"))
                 .where("low <> high").groupBy("held", "n").agg(F.min("node").alias("node")))
         members = saved(nodes.join(held.select("node"), "node").groupBy("id").agg(F.collect_set("node").alias("nodes")), "members")
-        wanted = texts.withColumnRenamed("doc_id", "id").join(members, "id").dropDuplicates(["id"])
+        wanted = likely_among(texts.withColumnRenamed("doc_id", "id"), members, "id").join(members, "id").dropDuplicates(["id"])
         return saved(wanted.select(F.explode("nodes").alias("node"), "id", "text").groupBy("node")
                      .applyInArrow(compare, schema), "copies")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,16 +14,45 @@ from pyspark.sql.types import StructType
 from botwatch.session import new_work_dir
 
 
-def saved(df: DataFrame, name: str, codec: str = "zstd") -> DataFrame:
+#: Folders of the tables that ``saved`` has written in this run.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def saved(df: DataFrame, name: str, codec: str = "zstd", instead_of: Iterable[DataFrame] = ()) -> DataFrame:
     """Write ``df`` as Parquet below ``spark.checkpoint.dir`` and read it back.
 
     This cuts the lineage: a lost executor costs a re-read, not a re-run, and
-    later joins know the table's true size.
+    later joins know the table's true size. ``instead_of`` lists tables of earlier steps
+    that nothing reads any more; they are removed once the new one is complete.
     """
     spark: SparkSession = df.sparkSession
     path = new_work_dir(spark, name)
     df.write.option("compression", codec).parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    for old in instead_of:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(_FOLDERS.pop(old))
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    table = spark.read.schema(df.schema).parquet(path)
+    _FOLDERS[table] = path
+    return table
+
+
+#: Words of 64 bits in the map of ``likely_among``: 2 MB, enough to tell millions of keys apart.
+_MAP_WORDS = 1 << 18
+
+
+def likely_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows whose ``key`` may be among ``keys``, to be sure with a join that follows.
+
+    Keys set bits in a map of fixed size, which every task gets. So rows without a
+    partner, with all they carry, needn't be shuffled. No row with a partner is lost; with
+    very many keys more rows without one stay.
+    """
+    place = lambda: F.pmod(F.xxhash64(key), F.lit(64 * _MAP_WORDS))
+    bit = lambda: F.expr("shiftleft(1L, cast(_place % 64 as int))")
+    word = F.floor(F.col("_place") / 64).alias("_word")
+    bits = keys.select(place().alias("_place")).groupBy(word).agg(F.bit_or(bit()).alias("_bits"))
+    near = rows.withColumn("_place", place()).withColumn("_word", word).join(F.broadcast(bits), "_word")
+    return near.where(F.col("_bits").bitwiseAND(bit()) != 0).select(*rows.columns)
 
 
 def arrow_schema(schema: str | StructType) -> pa.Schema:
@@ -67,7 +97,7 @@ def linked_groups(links: DataFrame, max_rounds: int = 50) -> DataFrame:
             F.struct(F.col("hi").alias("hi"), F.col("m").alias("lo")),
             F.struct(F.col("lo").alias("hi"), F.col("m").alias("lo")))).alias("e"))
             .select("e.*").where("hi <> lo").distinct())
-        edges = saved(small, "links")
+        edges = saved(small, "links", instead_of=[edges])
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
         if now == before:
             break

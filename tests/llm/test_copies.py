@@ -3,9 +3,10 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from botwatch.llm import near_copies, passages, vectors
-from botwatch.llm.tables import linked_groups
+from botwatch.llm.tables import likely_among, linked_groups
 
 
 def smallest_reachable(ids, pairs):
@@ -100,3 +101,11 @@ def test_repeated_strings_go_as_by_brute_force(spark):
             assert bytes(got[n].kept) == bytes(np.frombuffer(b, np.uint8)[~gone[n]]), (length, n)
             assert got[n].n_removed == gone[n].sum()
             assert got[n].n_spans == (np.diff(np.concatenate([[0], gone[n]])) == 1).sum()
+
+
+def test_rows_with_a_partner_pass_the_map(spark):
+    rows = spark.range(5000).select("id", (F.col("id") * 2).alias("text"))
+    keys = spark.range(0, 5000, 50)
+    left = {r.id: r.text for r in likely_among(rows, keys, "id").collect()}
+    assert set(range(0, 5000, 50)) <= set(left) and len(left) < 110 and all(t == 2 * i for i, t in left.items())
+    assert likely_among(rows, keys.limit(0), "id").count() == 0
