@@ -36,13 +36,13 @@ def ingest_click_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_click_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wrap every distinct landed line in the connector envelope and publish it.
 
-    Records go to a topic-shaped folder, one file per log file with its lines in
-    order, and the published records are returned.
+    Records go to a topic-shaped folder in ranges of lines, in order within each, and
+    the published records are returned.
     """
     lines = ingest.distinct_lines(read_click_log_lines(spark, tables_dir))
     records = lines.select("log_file", "line_no", ingest.wrap_envelope(F.col("line")).alias("value"))
     path = new_work_dir(spark, "published")
-    (records.repartition("log_file").sortWithinPartitions("log_file", "line_no")
+    (records.repartitionByRange("log_file", "line_no").sortWithinPartitions("log_file", "line_no")
      .write.parquet(path))
     return spark.read.parquet(path).select("log_file", "line_no", "value")
 

@@ -11,7 +11,7 @@ from botwatch.schemas import ENVELOPE, TOPIC_RECORD
 from botwatch.session import new_work_dir
 from botwatch.streaming import detector as det
 from botwatch.streaming import logs as stream_logs
-from botwatch.streaming.sources import land_click_log, landed_lines_stream, stage_topic_records, topic_file_stream
+from botwatch.streaming.sources import land_click_log, landed_lines_stream, read_click_lines, stage_topic_records, topic_file_stream
 
 T0 = 1581432240
 
@@ -169,9 +169,39 @@ def test_click_log_lines_round_trip(spark):
 
 
 def test_landed_folder_reads_as_a_table(spark):
-    from botwatch.streaming.sources import read_click_lines
     root = new_work_dir(spark, "test_landed_table")
     land_click_log(log_lines(spark), f"{root}/landing")
     got = sorted((r.log_file, r.line_no, r.line) for r in read_click_lines(spark, f"{root}/landing").collect())
     want = sorted({(r.log_file, r.line_no, r.line) for r in log_lines(spark).collect()})
     assert got == want
+
+
+def test_growing_logs_keep_their_line_numbers(spark):
+    root = new_work_dir(spark, "test_growth")
+    lines = spark.createDataFrame([("a", n, f"line\t{n}\r") for n in range(1, 4001)], "log_file string, line_no bigint, line string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as for large logs
+    try:
+        for first, last in ((1, 3), (4, 5), (6, 4000)):
+            land_click_log(lines.where(F.col("line_no").between(first, last)), f"{root}/landing")
+            q = stream_logs.start_line_capture(landed_lines_stream(spark, f"{root}/landing"), f"{root}/lines", f"{root}/ckpt")
+            q.awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    got = sorted((r.line_no, r.value) for r in stream_logs.read_batches(spark, f"{root}/lines").collect())
+    assert got == [(n, f"line\t{n}\r") for n in range(1, 4001)]
+    assert len(read_click_lines(spark, f"{root}/landing").inputFiles()) > 4
+
+
+def test_a_batch_reads_only_the_hours_it_touches(spark):
+    paths = det.DetectorPaths.under(new_work_dir(spark, "test_hours"))
+    es = det.open_store(spark, paths)
+    seconds = det.HourlyLog(spark, paths.seconds, det.SECOND_COUNTS)
+    read = []
+    for n in range(6):
+        rows = [("a", T0 + 7200 * n, f"e{n}.{i}", "click", "u", 0, i, None) for i in range(3)]
+        clicks = spark.createDataFrame(rows, "ip string, event_time bigint, event_id string, type string, url string, partition int, offset bigint, arrived_at timestamp")
+        for batch in (2 * n, 2 * n + 1):  # twice, so that the second finds its hour written
+            labelled = det.label_batch(clicks, batch, seconds, es)
+            read.append(sorted({f.split("/hour=")[1].split("/")[0] for f in labelled.inputFiles() if "/hour=" in f}))
+            es.write_batch(labelled, batch)
+    assert read[1::2] == [[str((T0 + 7200 * n) // 3600)] for n in range(6)]
