@@ -64,7 +64,8 @@ def judge(docs: DataFrame, weights: np.ndarray, prior_documents: float = PRIOR_D
           site_weight: float = SITE_WEIGHT) -> DataFrame:
     """One row per document (doc_id, text, source): its evidence, its site's and the verdict.
 
-    ``source`` is read as ``host/path``; null is a site of its own. Null and empty
+    ``source`` is read as ``host/path`` or as a URL; null is a site of its own. A
+    document's own evidence doesn't count again in its site's. Null and empty
     texts are judged by the model like any other. Repeated rows each give a row.
     Returns doc_id, evidence, host_posterior, path_posterior, quality (0 to 1) and good.
     """
@@ -78,21 +79,24 @@ def judge(docs: DataFrame, weights: np.ndarray, prior_documents: float = PRIOR_D
     own = saved(map_batches(docs.select("doc_id", "text", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source")),
                             task, "doc_id long, path string, evidence double"), "evidence")
     paths = own.groupBy("path").agg(F.count("*").alias("n"), F.sum("evidence").alias("good"))
-    paths = paths.withColumn("host", F.substring_index("path", "/", 1))
+    # The host of a URL stands behind its scheme.
+    host = F.lower(F.substring_index(F.regexp_replace("path", "^[A-Za-z][A-Za-z0-9+.-]*://", ""), "/", 1))
+    paths = paths.withColumn("host", host)
     hosts = paths.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("good").alias("host_good"))
     mean = own.agg(F.avg("evidence")).first()[0] or 0.5
 
     def shrunk(good, n, prior):
-        return (F.col(good) + prior_documents * prior) / (F.col(n) + prior_documents)
+        """What the other documents of a level say, shrunk towards the level above."""
+        return (F.col(good) - F.col("evidence") + prior_documents * prior) / (F.col(n) - 1 + prior_documents)
 
-    sites = (paths.join(hosts, "host").withColumn("host_posterior", shrunk("host_good", "host_n", F.lit(mean)))
-             .withColumn("path_posterior", shrunk("good", "n", F.col("host_posterior")))
-             .select("path", "host_posterior", "path_posterior"))
+    sites = paths.join(hosts, "host").drop("host")
+    judged = (own.join(sites, "path").withColumn("host_posterior", shrunk("host_good", "host_n", F.lit(mean)))
+              .withColumn("path_posterior", shrunk("good", "n", F.col("host_posterior"))))
 
     def log_odds(p):
         return F.log(p / (1 - p))
 
     site = log_odds(F.col("path_posterior")) - log_odds(F.lit(mean))
     quality = 1 / (1 + F.exp(-(log_odds(F.col("evidence")) + site_weight * site)))
-    return own.join(sites, "path").select("doc_id", "evidence", "host_posterior", "path_posterior",
+    return judged.select("doc_id", "evidence", "host_posterior", "path_posterior",
                                           quality.alias("quality"), (quality >= 0.5).alias("good"))
