@@ -25,9 +25,9 @@ from botwatch.llm.tables import map_batches
 
 _WORD_BITS = 64
 #: Words of up to so many letters are remembered by a task, and about how many of them.
-_SHORT, _REMEMBERED = 40, 500_000
+_SHORT, _REMEMBERED = 40, 250_000
 #: Characters of text that are encoded at once, and bytes of words that are merged at once, about.
-_TEXTS, _MERGED = 1 << 25, 1 << 22
+_TEXTS, _MERGED = 1 << 23, 1 << 21
 _WIDE_SPACE, _WORD_START = re.compile(r" \s|\s ").search, re.compile(r"(?<=\S)(?= \S)").split
 
 
@@ -103,10 +103,10 @@ class Merges:
         n, ends = int(sizes.sum()), np.cumsum(sizes)
         # A token is known by where it starts. The last place stands for what lies beyond a piece.
         token = np.append(self.bytes[np.frombuffer(b"".join(pieces), np.uint8)], -1)
-        after, before = np.arange(1, n + 2), np.arange(-1, n)
+        after, before = np.arange(1, n + 2, dtype=np.int32), np.arange(-1, n, dtype=np.int32)
         after[ends - 1], before[ends - sizes] = n, n
-        rank = np.full(n + 1, -1)
-        owner = np.repeat(np.arange(len(pieces)), sizes)
+        rank = np.full(n + 1, -1, np.int32)
+        owner = np.repeat(np.arange(len(pieces), dtype=np.int32), sizes)
         queue = RankQueue(self.size)
 
         def look(places: np.ndarray) -> None:
@@ -114,7 +114,8 @@ class Merges:
             rank[places] = found = np.where(right < n, self.ranks_of(token[places], token[right]), -1)
             queue.add(found[found >= 0], places[found >= 0])
 
-        look(np.arange(n))
+        for start in range(0, n, 1 << 18):
+            look(np.arange(start, min(start + (1 << 18), n)))
         while taken := queue.take():
             made, places = taken
             places = places[rank[places] == made]
