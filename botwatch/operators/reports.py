@@ -179,6 +179,29 @@ def late_clicks_by_ip(records: DataFrame, lateness_seconds: int = 600) -> DataFr
     )
 
 
+def late_clicks_by_producer(records: DataFrame, producers: DataFrame, lateness_seconds: int = 600) -> DataFrame:
+    """Per sending client, how late its clicks reach the topic: clicks, late, ahead, median_lag, max_lag.
+
+    ``producers`` names the ``client_id`` of a record; clicks that it doesn't know count
+    under null. Lags are counted per client and second first, so the median, the smallest
+    lag that half of the clicks don't exceed, needs no client's clicks in one place.
+    """
+    place = ["topic", "partition", "offset"]
+    decoded = parse_clicks(records.select(*place, "timestamp", "value"))
+    lag = F.floor(F.unix_micros("timestamp") / F.lit(1_000_000)).cast("long") - F.col("event_time")
+    valid = decoded.filter(F.col("ip").isNotNull() & valid_epoch("event_time")).select(*place, lag.alias("lag"))
+    counts = (valid.join(producers.select(*place, "client_id").distinct(), place, "left")
+              .groupBy("client_id", "lag").agg(F.count(F.lit(1)).alias("n")))
+    by_client = Window.partitionBy("client_id")
+    counts = counts.withColumn("_up_to", F.sum("n").over(by_client.orderBy("lag"))).withColumn("_all", F.sum("n").over(by_client))
+    return counts.groupBy("client_id").agg(
+        F.sum("n").alias("clicks"),
+        F.coalesce(F.sum(F.when(F.col("lag") > lateness_seconds, F.col("n"))), F.lit(0)).alias("late"),
+        F.coalesce(F.sum(F.when(F.col("lag") < 0, F.col("n"))), F.lit(0)).alias("ahead"),
+        F.min(F.when(2 * F.col("_up_to") >= F.col("_all"), F.col("lag"))).alias("median_lag"),
+        F.max("lag").alias("max_lag"))
+
+
 def lateness_profile(records: DataFrame, lateness_seconds: int = 600,
                      cfg: DetectorConfig = DEFAULT) -> DataFrame:
     """How far each valid topic click trails the event-time watermark when it arrives.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from botwatch.operators import decode, reports, windows
 from botwatch.session import new_work_dir
-from botwatch.sources.tables import read_store_writes, read_topic_records
+from botwatch.sources.tables import read_store_writes, read_topic_producers, read_topic_records
 
 
 def decode_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,3 +66,8 @@ def bot_label_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     clicks = decode.decode_valid_clicks(read_topic_records(spark, tables_dir), ["partition", "offset", "timestamp"])
     delays = windows.bot_label_delay(clicks.select("partition", "offset", "ip", "event_time", F.col("timestamp").alias("arrived_at")))
     return delays.select("partition", "offset", "ip", "event_time", "arrived_at", "recognisable_at")
+
+
+def late_clicks_by_producer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sending client: clicks, late and early ones, median and largest lag on arrival."""
+    return reports.late_clicks_by_producer(read_topic_records(spark, tables_dir), read_topic_producers(spark, tables_dir))

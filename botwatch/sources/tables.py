@@ -83,3 +83,8 @@ def read_cache_writes(spark: SparkSession, folder: str) -> DataFrame:
 def read_events(spark: SparkSession, folder: str) -> DataFrame:
     """The generic product-events table (event_id, ts, user_id, event_type, ...)."""
     return read_table(spark, folder, "events")
+
+
+def read_topic_producers(spark: SparkSession, folder: str) -> DataFrame:
+    """Which client sent each message of the click topic: topic, partition, offset, client_id."""
+    return read_table(spark, folder, "topic_producers").select("topic", "partition", "offset", "client_id")

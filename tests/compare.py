@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 import pandas as pd
 
-TABLES = ["topic_records", "click_events", "click_log_lines", "store_writes", "cache_writes", "events"]
+TABLES = ["topic_records", "topic_producers", "click_events", "click_log_lines", "store_writes", "cache_writes", "events"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
