@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from weakref import WeakKeyDictionary
 
@@ -36,6 +37,20 @@ def saved(df: DataFrame, name: str, codec: str = "zstd", instead_of: Iterable[Da
     return table
 
 
+def saved_in_buckets(df: DataFrame, name: str, key: str) -> DataFrame:
+    """Like ``saved``, with rows in buckets of ``key``, so that joins on it leave them where they are.
+
+    ``key`` should have one value for each task that writes, which then writes one file.
+    Four buckets for each task keep most values apart.
+    """
+    spark: SparkSession = df.sparkSession
+    path = new_work_dir(spark, name)
+    table = "bucketed_" + uuid.uuid4().hex
+    buckets = min(max(4 * df.rdd.getNumPartitions(), 1), 100_000)
+    df.write.option("compression", "zstd").option("path", path).bucketBy(buckets, key).saveAsTable(table)
+    return spark.table(table)
+
+
 #: Words of 64 bits in the map of ``likely_among``: 2 MB, enough to tell millions of keys apart.
 _MAP_WORDS = 1 << 18
 

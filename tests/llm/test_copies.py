@@ -80,14 +80,17 @@ def test_groups_follow_long_chains(spark):
     assert got == {i: 1 for i in range(1, 61)} | {70: 70, 80: 70, 90: 70}
 
 
-def test_repeated_strings_go_as_by_brute_force(spark):
+def test_repeated_strings_go_as_by_brute_force(spark, monkeypatch):
     rng = random.Random(3)
     made = ["".join(rng.choice("abcdé ") for _ in range(n)) for n in (400, 90, 300, 25)]
     rows = [None, "", "short", made[0] + made[1], made[3] + made[0], made[0][:150], made[2], made[2], made[2][7:260],
             "ab" * 150, "x" * 205, made[1] + made[3]]
+    rows += [made[0][a:a + 201 + a % 90] + made[2][a:a + 230] for a in range(3, 160, 13)]
     docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
     data = [(t or "").encode() for t in rows]
-    for length in (200, 64):
+    for length, block in ((200, passages.BLOCK), (200, 700), (64, 700)):
+        monkeypatch.setattr(passages, "BLOCK", block)
+        monkeypatch.setattr(passages, "RANGE", block)
         starts = {}
         for n, b in enumerate(data):
             for i in range(len(b) - length + 1):
@@ -103,6 +106,12 @@ def test_repeated_strings_go_as_by_brute_force(spark):
             assert got[n].n_spans == (np.diff(np.concatenate([[0], gone[n]])) == 1).sum()
 
 
+def test_no_texts_have_no_repeats(spark):
+    docs = spark.createDataFrame([(1, "x" * 900, "clash")], "doc_id long, text string, part string")
+    assert passages.remove_repeats(docs.limit(0)).count() == 0
+    assert [tuple(r) for r in passages.remove_repeats(docs).collect()] == [(1, 900, 900, 1, b"")]
+
+
 def test_rows_with_a_partner_pass_the_map(spark):
     rows = spark.range(5000).select("id", (F.col("id") * 2).alias("text"))
     keys = spark.range(0, 5000, 50)
