@@ -75,7 +75,7 @@ def leaked_items(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def licence_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Lines of documents that are licence notices."""
+    """Licences and licence notices in documents."""
     return licences.scan(table(spark, sf_dir, "documents"))
 
 
