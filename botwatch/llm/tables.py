@@ -48,7 +48,10 @@ def saved_in_buckets(df: DataFrame, name: str, key: str) -> DataFrame:
     table = "bucketed_" + uuid.uuid4().hex
     buckets = min(max(4 * df.rdd.getNumPartitions(), 1), 100_000)
     df.write.option("compression", "zstd").option("path", path).bucketBy(buckets, key).saveAsTable(table)
-    return spark.table(table)
+    found = spark.table(table)
+    # The files stay, as the table lies in a folder of its own; only its name leaves the catalog.
+    spark.sql(f"DROP TABLE {table}")
+    return found
 
 
 #: Words of 64 bits in the map of ``likely_among``: 2 MB, enough to tell millions of keys apart.
