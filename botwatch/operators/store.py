@@ -181,7 +181,8 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType | str, **
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
 
 
 class HourlyLog:

@@ -83,7 +83,7 @@ def collapse_verdicts(verdicts: DataFrame) -> DataFrame:
     return verdicts.groupBy("event_id", "ip", "event_time").agg(F.max("is_bot").alias("is_bot"))
 
 
-def _with_buckets(per_sec: DataFrame, cfg: DetectorConfig) -> DataFrame:
+def with_buckets(per_sec: DataFrame, cfg: DetectorConfig) -> DataFrame:
     """Assign each per-second row to its time bucket and, near an edge, to the neighbour.
 
     ``core`` marks the copy in the row's own bucket; halo copies let the range
@@ -119,7 +119,7 @@ def _peak_by_range_frames(per_sec: DataFrame, cfg: DetectorConfig) -> DataFrame:
     # the peak at t is the largest W(u) for click seconds u in [t - w + 1, t].
     w = cfg.window_seconds
     spec = Window.partitionBy("ip", "bucket").orderBy("event_time")
-    b = _with_buckets(per_sec, cfg)
+    b = with_buckets(per_sec, cfg)
     b = b.withColumn("_w", F.sum("clicks").over(spec.rangeBetween(0, w - 1)))
     b = b.withColumn("peak", F.max("_w").over(spec.rangeBetween(-(w - 1), 0)))
     return b.filter("core").select("ip", "event_time", "clicks", "peak")
@@ -194,7 +194,7 @@ def peak_window_rate(clicks: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFr
                         F.col("_b.start").alias("peak_window_start")))
     w = cfg.window_seconds
     spec = Window.partitionBy("ip", "bucket").orderBy("event_time")
-    b = _with_buckets(per_second_counts(valid), cfg)
+    b = with_buckets(per_second_counts(valid), cfg)
     b = (b.withColumn("_w", F.sum("clicks").over(spec.rangeBetween(0, w - 1)))
          .withColumn("_last", F.max("event_time").over(spec.rangeBetween(0, w - 1)))
          .withColumn("_prev", F.lag("event_time", 1).over(spec)))

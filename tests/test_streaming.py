@@ -5,7 +5,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from botwatch.config import DEFAULT
+from botwatch.config import DEFAULT, DetectorConfig
 from botwatch.operators import ingest
 from botwatch.schemas import ENVELOPE, TOPIC_RECORD
 from botwatch.session import new_work_dir
@@ -103,6 +103,15 @@ def test_stream_entry_point_fills_store_and_cache(spark):
     assert [(r.ip, r.t) for r in cached] == [("a", T0)]
 
 
+def test_window_verdicts_stay_as_few_as_the_seconds_with_clicks(spark):
+    rows = [("a", T0, 15, False), ("a", T0 + 9, 5, True), ("a", T0 + 9, 1, False), ("a", T0 + 11, 1, False), ("a", T0 + 40, 30, False), ("b", T0, 1, True)]
+    seconds = spark.createDataFrame(rows, "ip string, event_time long, clicks long, new boolean")
+    for slide in (1, 5):
+        cfg = DetectorConfig(slide_seconds=slide)
+        got = sorted((r.ip, r.event_time - T0, r.is_bot, r.held) for r in det.touched_verdicts(seconds, cfg).collect())
+        assert got == [("a", 0, True, True), ("a", 9, True, True), ("a", 11, False, True), ("b", 0, False, False)]
+
+
 def test_a_watermark_loses_late_clicks(spark):
     clicks = spark.createDataFrame([(0, T0 + 1000), (1, T0 + 390), (1, T0 + 391)], "batch_id bigint, event_time bigint")
     loss = {r.batch_id: (r.clicks, r.lost_clicks, r.watermark) for r in det.late_loss(clicks).collect()}
