@@ -50,7 +50,9 @@ def start_envelope_publisher(lines: DataFrame, topic_path: str, checkpoint: str,
                            wrap_envelope(F.col("line")).alias("value"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.repartitionByRange("log_file", "line_no").sortWithinPartitions("log_file", "line_no"), topic_path, batch_id)
+        # As many ranges as parts read: their bounds come from a sample of keys that grows with the number of ranges.
+        parts = max(batch.rdd.getNumPartitions(), 1)
+        write_batch(batch.repartitionByRange(parts, "log_file", "line_no").sortWithinPartitions("log_file", "line_no"), topic_path, batch_id)
 
     writer = records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if available_now:

@@ -162,6 +162,20 @@ def test_envelopes_round_trip_lines_exactly(spark):
         assert json.loads(r.value) == {"schema": {"type": "string", "optional": False}, "payload": r.line}
 
 
+def test_a_published_batch_has_no_more_parts_than_were_read(spark):
+    root = new_work_dir(spark, "test_publish_parts")
+    lines = spark.range(1, 4001).selectExpr("'a' log_file", "id line_no", "concat('line ', id) line")
+    land_click_log(lines.coalesce(1), f"{root}/landing")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as for large logs
+    try:
+        stream_logs.start_envelope_publisher(landed_lines_stream(spark, f"{root}/landing"), f"{root}/topic", f"{root}/ckpt").awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    published = stream_logs.read_batches(spark, f"{root}/topic")
+    assert len(published.inputFiles()) == 1
+    assert [r.line_no for r in published.select("line_no").collect()] == list(range(1, 4001))
+
+
 def test_click_log_lines_round_trip(spark):
     rows = [("1", "click", "1.1.1.1", "café кофе", T0), ("2", None, "1.1.1.2", None, None),
             ("3", " View", None, "u", T0 * 1000)]
