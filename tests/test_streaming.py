@@ -176,6 +176,14 @@ def test_a_published_batch_has_no_more_parts_than_were_read(spark):
     assert [r.line_no for r in published.select("line_no").collect()] == list(range(1, 4001))
 
 
+def test_clicks_are_dealt_out_before_they_meet_their_windows(spark):
+    clicks = spark.createDataFrame([("a", T0 + t) for t in (0, 0, 3)], "ip string, event_time long").withColumn("datetime", F.timestamp_seconds("event_time"))
+    counts = det.window_counts_stream(clicks)
+    assert sorted((r.window_start - T0, r.request_num) for r in counts.collect()) == [(s, 2 * (s <= 0) + (s >= -6)) for s in range(-9, 4)]
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Expand") < plan.index("RepartitionByExpression")
+
+
 def test_click_log_lines_round_trip(spark):
     rows = [("1", "click", "1.1.1.1", "café кофе", T0), ("2", None, "1.1.1.2", None, None),
             ("3", " View", None, "u", T0 * 1000)]
