@@ -53,20 +53,26 @@ def label_bursts(clicks: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFrame:
         if state.hasTimedOut:
             state.remove()
             return
-        new = pd.concat([part[["partition", "offset", "event_time", "own"]] for part in arrived]).assign(is_bot=False, is_new=True)
+        parts = list(arrived)
+        new = {c: np.concatenate([part[c].to_numpy() for part in parts]) for c in ("partition", "offset", "event_time", "own")}
+        is_new = np.ones(len(new["own"]), bool)
+        new["is_bot"] = ~is_new
         if state.exists:
-            new = pd.concat([pd.DataFrame(dict(zip(HELD, state.get))).assign(is_new=False), new], ignore_index=True)
-        labels = burst_labels(new["event_time"].to_numpy(np.int64), cfg)
-        told = new["own"].to_numpy(bool) & (new["is_new"].to_numpy(bool) | (labels != new["is_bot"].to_numpy(bool)))
+            before = dict(zip(HELD, state.get))
+            new = {c: np.concatenate([np.array(before[c]), new[c]]) for c in HELD}
+            is_new = np.arange(len(new["own"])) >= len(before["own"])
+        labels = burst_labels(new["event_time"], cfg)
+        told = new["own"] & (is_new | (labels != new["is_bot"]))
         new["is_bot"] = labels
         # A click matters until no open second can lie within the rule's reach.
-        held = new[new["event_time"] > state.getCurrentWatermarkMs() // 1000 - reach - 1]
-        if len(held):
-            state.update(tuple(held[c].tolist() for c in HELD))
-            state.setTimeoutTimestamp((int(held["event_time"].max()) + reach + 2) * 1000)
+        held = new["event_time"] > state.getCurrentWatermarkMs() // 1000 - reach - 1
+        if held.any():
+            state.update(tuple(new[c][held].tolist() for c in HELD))
+            state.setTimeoutTimestamp((int(new["event_time"][held].max()) + reach + 2) * 1000)
         elif state.exists:
             state.remove()
-        yield new[told].assign(ip=key[0])[["partition", "offset", "ip", "event_time", "is_bot"]]
+        yield pd.DataFrame({"partition": new["partition"][told], "offset": new["offset"][told], "ip": key[0],
+                            "event_time": new["event_time"][told], "is_bot": labels[told]})
 
     shape = ", ".join(f"{name} array<{kind}>" for name, kind in HELD.items())
     placed = with_lateness(clicks, cfg.lateness).select("*", F.inline(both))
