@@ -103,6 +103,22 @@ def test_stream_entry_point_fills_store_and_cache(spark):
     assert [(r.ip, r.t) for r in cached] == [("a", T0)]
 
 
+def test_a_micro_batch_is_not_held_in_memory(spark):
+    root, levels = new_work_dir(spark, "test_storage"), []
+
+    class Store(det.EventStore):
+        def write_batch(self, labelled, batch_id):
+            levels.append(labelled.storageLevel)
+            super().write_batch(labelled, batch_id)
+
+    paths = det.DetectorPaths.under(root)
+    stage(spark, f"{root}/source", [("a", 0)] * 20, 0)
+    store = Store(spark, paths.store, extra=det.RECORD_FIELDS)
+    det.start_detector(topic_file_stream(spark, f"{root}/source"), paths, store=store).awaitTermination()
+    assert [(level.useDisk, level.useMemory) for level in levels] == [(True, False)]
+    assert sum(stored(spark, paths).values()) == 20
+
+
 def test_window_verdicts_stay_as_few_as_the_seconds_with_clicks(spark):
     rows = [("a", T0, 15, False), ("a", T0 + 9, 5, True), ("a", T0 + 9, 1, False), ("a", T0 + 11, 1, False), ("a", T0 + 40, 30, False), ("b", T0, 1, True)]
     seconds = spark.createDataFrame(rows, "ip string, event_time long, clicks long, new boolean")
