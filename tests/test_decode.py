@@ -104,3 +104,9 @@ def test_event_ids_stable_unique_and_shaped(spark):
         [("click-stream", 0, 1, None, 0, None, bytearray(CASES[0][1])),
          ("click-stream", 0, 2, None, 0, None, bytearray(CASES[0][1]))], TOPIC_RECORD)
     assert decode.with_event_id(same_value).select("event_id").distinct().count() == 2
+
+
+def test_each_json_text_is_parsed_once(spark):
+    records = spark.createDataFrame([("t", 0, 1, None, 0, None, None)], TOPIC_RECORD)
+    plan = decode.decode_records(records)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 2  # the envelope and the click in it
