@@ -32,7 +32,8 @@ SLICE_TOKENS = 1 << 20
 #: How byte-level BPE vocabularies of this family split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PLAIN = re.compile(r"[ \n!-~À-ÖØ-öø-ſ]*").fullmatch
-_CACHED_WORDS = 1_000_000
+#: Words that a worker remembers, about 200 bytes each.
+_CACHED_WORDS = 200_000
 
 
 def _byte_letters() -> dict[str, int]:
