@@ -12,52 +12,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from botwatch.llm.features import STYLE_FEATURES, style
-from botwatch.llm.tables import map_batches, saved
+from botwatch.llm.tables import likely_among, map_batches, saved
 
-#: Labelled documents to learn from, drawn by a hash of their id.
-SAMPLE = 6000
 #: Documents that a level's prior counts for.
 PRIOR_DOCUMENTS = 20.0
 #: How far the site's posterior moves a document's own evidence, in log-odds.
 SITE_WEIGHT = 0.25
 
 
-def train_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.05, steps: int = 30) -> np.ndarray:
-    """Weights by Newton's method with a ridge penalty."""
-    w = np.zeros(x.shape[1])
+def labelled(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame:
+    """Documents (doc_id, text) that have a label of 0 or 1, with it as ``label``; of several the largest counts."""
+    known = (labels.where(F.col("doc_id").isNotNull() & F.col(column).isin(0, 1))
+             .groupBy("doc_id").agg(F.max(column).cast("int").alias("label")))
+    return likely_among(docs.select("doc_id", "text"), known, "doc_id").join(known, "doc_id")
+
+
+def train_logistic(rows: DataFrame, penalty: float = 0.05, steps: int = 30) -> np.ndarray:
+    """Weights by Newton's method with a ridge penalty, from rows of features ``x`` and a ``label`` of 0 or 1.
+
+    Each step adds up slopes and curvatures of all rows where they lie.
+    """
+    w = np.zeros(STYLE_FEATURES)
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (p - y) + penalty * w
-        move = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + penalty * np.eye(len(w)), slope)
-        w -= move
+        def task(batches, w=w):
+            total = np.zeros((len(w) + 1, len(w)))
+            for batch in batches:
+                x = batch["x"].flatten().to_numpy().reshape(-1, len(w)).astype(float)
+                p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+                total[0] += x.T @ (p - batch["label"].to_numpy())
+                total[1:] += (x * (p * (1 - p))[:, None]).T @ x
+            yield {"cell": np.arange(total.size), "value": total.ravel()}
+
+        sums = map_batches(rows, task, "cell int, value double").groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+        total = sums.sort_by("cell")["value"].to_numpy().reshape(-1, len(w))
+        move = np.linalg.solve(total[1:] + penalty * np.eye(len(w)), total[0] + penalty * w)
+        w = w - move
         if np.abs(move).max() < 1e-6:
             break
     return w
 
 
-def sampled_labels(labels: DataFrame, column: str, sample: int) -> DataFrame:
-    """Up to ``sample`` labelled ids with one label each, drawn by a hash of the id."""
-    return (labels.where(F.col("doc_id").isNotNull() & F.col(column).isin(0, 1))
-            .groupBy("doc_id").agg(F.max(column).alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
-
-
-def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> np.ndarray:
-    """Style weights from documents (doc_id, text) and labels (doc_id, quality of 0 or 1).
+def train(docs: DataFrame, labels: DataFrame) -> np.ndarray:
+    """Style weights from all documents (doc_id, text) with labels (doc_id, quality of 0 or 1).
 
     Without labels of both kinds every document is judged good.
     """
-    rows = docs.select("doc_id", "text").join(F.broadcast(sampled_labels(labels, "quality", sample)), "doc_id")
-
     def task(batches):
         for batch in batches:
             _, texts, y = (c.to_pylist() for c in batch.columns)
             yield {"label": y, "x": [style(t) for t in texts]}
 
-    found = map_batches(rows, task, "label int, x array<float>").toArrow()
-    y = np.array(found["label"].to_pylist(), float)
-    if len(set(y)) < 2:
+    rows = saved(map_batches(labelled(docs, labels, "quality"), task, "label int, x array<float>"), "labelled_styles")
+    if rows.select("label").distinct().count() < 2:
         return np.eye(1, STYLE_FEATURES)[0] * 3
-    return train_logistic(np.array(found["x"].to_pylist(), float), y)
+    return train_logistic(rows)
 
 
 def judge(docs: DataFrame, weights: np.ndarray, prior_documents: float = PRIOR_DOCUMENTS,
