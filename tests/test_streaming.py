@@ -119,6 +119,23 @@ def test_a_micro_batch_is_not_held_in_memory(spark):
     assert sum(stored(spark, paths).values()) == 20
 
 
+def test_stored_clicks_are_read_again_only_when_they_turn_into_bot_clicks(spark):
+    root, asked = new_work_dir(spark, "test_revisits"), []
+
+    class Store(det.EventStore):
+        def clicks_at(self, seconds, *args):
+            asked.append(sorted((r.ip, r.event_time - T0) for r in seconds.collect()))
+            return super().clicks_at(seconds, *args)
+
+    paths = det.DetectorPaths.under(root)
+    store = Store(spark, paths.store, extra=det.RECORD_FIELDS)
+    for n, clicks in enumerate([[("a", 0)] * 20 + [("b", 0)] * 19, [("a", 1), ("b", 1)]]):
+        stage(spark, f"{root}/source", clicks, 100 * n)
+        det.start_detector(topic_file_stream(spark, f"{root}/source"), paths, store=store).awaitTermination()
+    assert asked == [[], [("b", 0)]]
+    assert sum(stored(spark, paths).values()) == 41
+
+
 def test_window_verdicts_stay_as_few_as_the_seconds_with_clicks(spark):
     rows = [("a", T0, 15, False), ("a", T0 + 9, 5, True), ("a", T0 + 9, 1, False), ("a", T0 + 11, 1, False), ("a", T0 + 40, 30, False), ("b", T0, 1, True)]
     seconds = spark.createDataFrame(rows, "ip string, event_time long, clicks long, new boolean")
