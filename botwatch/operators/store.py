@@ -185,6 +185,14 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType | str, **
         return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
 
 
+#: Rows that one task sorts or groups at a time, which bounds its memory however large a batch is.
+ROWS_PER_TASK = 150_000
+
+
+def tasks_for(rows: int) -> int:
+    return rows // ROWS_PER_TASK + 1
+
+
 class HourlyLog:
     """Rows that micro-batches write, in folders by hour of event time: ``hour=H/batch_id=N``.
 
@@ -195,11 +203,13 @@ class HourlyLog:
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
+    def write(self, rows: DataFrame, batch_id: int, size: int | None = None) -> None:
+        """Write a batch; with its ``size`` in rows known, no task sorts more than a small range of them."""
         columns = [c for c in self.schema.names if c != "batch_id"]
-        (rows.select(*columns, hour_of("event_time").alias("hour"), F.lit(int(batch_id)).alias("batch_id"))
-         .hint("rebalance", F.col("hour"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        placed = rows.select(*columns, hour_of("event_time").alias("hour"), F.lit(int(batch_id)).alias("batch_id"))
+        order = ["hour", *[c for c in STORE_KEY if c in columns]]
+        dealt = placed.hint("rebalance", F.col("hour")) if size is None else placed.repartitionByRange(tasks_for(size), *order)
+        (dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("hour", "batch_id").parquet(self.path))
 
     def read(self, hours: list[int] | None = None, before: int | None = None) -> DataFrame:
@@ -237,7 +247,7 @@ class EventStore:
 
     def write_batch(self, labelled: DataFrame, batch_id: int) -> None:
         """Store a micro-batch, then record that it is complete."""
-        self.log.write(self._conformed(labelled), batch_id)
+        self.log.write(self._conformed(labelled), batch_id, labelled.count())
         self.spark.range(1).write.mode("overwrite").parquet(f"{self.path}/finished/batch_id={int(batch_id)}")
 
     def last_finished(self) -> int:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from botwatch.config import DEFAULT, DetectorConfig
 from botwatch.operators import ingest
+from botwatch.operators import store as event_store
 from botwatch.schemas import ENVELOPE, TOPIC_RECORD
 from botwatch.session import new_work_dir
 from botwatch.streaming import detector as det
@@ -136,6 +137,14 @@ def test_stored_clicks_are_read_again_only_when_they_turn_into_bot_clicks(spark)
     assert sum(stored(spark, paths).values()) == 41
 
 
+def test_a_large_batch_is_written_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(event_store, "ROWS_PER_TASK", 10)
+    store = det.open_store(spark, det.DetectorPaths.under(new_work_dir(spark, "test_large_batch")))
+    rows = spark.range(100).selectExpr("'a' ip", f"{T0}L event_time", "cast(id as string) event_id", "false is_bot")
+    store.write_batch(rows, 0)
+    assert len(store.log.read().inputFiles()) > 5 and store.read().count() == 100
+
+
 def test_window_verdicts_stay_as_few_as_the_seconds_with_clicks(spark):
     rows = [("a", T0, 15, False), ("a", T0 + 9, 5, True), ("a", T0 + 9, 1, False), ("a", T0 + 11, 1, False), ("a", T0 + 40, 30, False), ("b", T0, 1, True)]
     seconds = spark.createDataFrame(rows, "ip string, event_time long, clicks long, new boolean")
