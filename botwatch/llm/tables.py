@@ -19,16 +19,17 @@ from botwatch.session import new_work_dir
 _FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
-def saved(df: DataFrame, name: str, codec: str = "zstd", instead_of: Iterable[DataFrame] = ()) -> DataFrame:
+def saved(df: DataFrame, name: str, codec: str = "zstd", instead_of: Iterable[DataFrame] = (), level: int = 3) -> DataFrame:
     """Write ``df`` as Parquet below ``spark.checkpoint.dir`` and read it back.
 
     This cuts the lineage: a lost executor costs a re-read, not a re-run, and
     later joins know the table's true size. ``instead_of`` lists tables of earlier steps
-    that nothing reads any more; they are removed once the new one is complete.
+    that nothing reads any more; they are removed once the new one is complete. A higher
+    ``level`` makes zstd slower and the table smaller.
     """
     spark: SparkSession = df.sparkSession
     path = new_work_dir(spark, name)
-    df.write.option("compression", codec).parquet(path)
+    df.write.option("compression", codec).option("parquet.compression.codec.zstd.level", level).parquet(path)
     for old in instead_of:
         folder = spark._jvm.org.apache.hadoop.fs.Path(_FOLDERS.pop(old))
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

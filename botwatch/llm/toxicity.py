@@ -12,7 +12,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow.compute as pc
@@ -31,18 +30,33 @@ BUCKETS, SIZE, WIDTHS, FILTERS = 1 << 16, 8, (1, 2, 3), 8
 #: Letters of a word that its stems keep.
 STEMS = (7, 5)
 _WORD = re.compile(r"[^\W\d_]+")
+#: ASCII letters in lower case; all else parts words.
+_ASCII = bytes(b | 32 if chr(b).isalpha() and b < 128 else 32 for b in range(256))
 
 
-@lru_cache(maxsize=500_000)
-def _buckets(word: str) -> tuple[int, ...]:
-    """Buckets of the word and its stems, each kind in a range of its own."""
-    forms = [word, *(word[:n] for n in STEMS)]
-    return tuple(i * BUCKETS + xxhash.xxh3_64_intdigest(f) % BUCKETS for i, f in enumerate(forms))
+class _Buckets(dict):
+    """Buckets of a word and its stems as the bytes of 16-bit numbers, which just hold ``BUCKETS`` values."""
+
+    def __missing__(self, word: str | bytes) -> bytes:
+        if len(self) >= 500_000:
+            self.clear()
+        forms = [word, *(word[:n] for n in STEMS)]
+        self[word] = packed = np.array([xxhash.xxh3_64_intdigest(f) % BUCKETS for f in forms], np.uint16).tobytes()
+        return packed
+
+
+_BUCKETS = _Buckets()
 
 
 def word_ids(text: str | None) -> np.ndarray:
-    """One row of bucket numbers for each word."""
-    return np.array([_buckets(w) for w in _WORD.findall((text or "").lower())], np.int32).reshape(-1, 1 + len(STEMS))
+    """One row of bucket numbers for each word: its own and those of its stems."""
+    text = text or ""
+    words = text.encode().translate(_ASCII).split() if text.isascii() else _WORD.findall(text.lower())
+    return unpacked(b"".join(map(_BUCKETS.__getitem__, words)))
+
+
+def unpacked(words: bytes) -> np.ndarray:
+    return np.frombuffer(words, np.uint16).reshape(-1, 1 + len(STEMS))
 
 
 def batched(texts: list, size: int = 64) -> Iterator[list]:
@@ -92,18 +106,24 @@ class TextNetwork:
         """Each filter's strongest answer to each text (zero at least), the words, and all answers."""
         sizes = np.array([len(t) for t in texts])
         best = np.zeros((len(texts), len(self.filters) * FILTERS), np.float32)
-        x = self.words[np.concatenate(texts)].sum(1)
+        ids = np.concatenate(texts)
+        own, *stems = self.words.reshape(-1, BUCKETS, SIZE)  # each kind has a range of its own
+        x = own.take(ids[:, 0], 0)
+        for kind, stem in enumerate(stems, 1):
+            x += stem.take(ids[:, kind], 0)
         some, every = np.nonzero(sizes)[0], []
         if not len(some):
             return best, x, every
         ends = np.cumsum(sizes[some])
         left = np.repeat(ends, sizes[some]) - np.arange(len(x))
+        # One product serves all filters: a row for each filter and place in it, a column for each word.
+        parts = iter(np.split(np.concatenate([f[i].T for f in self.filters for i in range(len(f))]) @ x.T, sum(WIDTHS)))
         for k, f in enumerate(self.filters):
-            found = x @ f[0]
+            found = next(parts)
             for i in range(1, len(f)):
-                found[:-i] += x[i:] @ f[i]
-            found[left < len(f)] = 0  # would reach into the next text
-            best[some, k * FILTERS:(k + 1) * FILTERS] = np.maximum(np.maximum.reduceat(found, ends - sizes[some]), 0)
+                found[:, :-i] += next(parts)[:, i:]
+            found[:, left < len(f)] = 0  # would reach into the next text
+            best[some, k * FILTERS:(k + 1) * FILTERS] = np.maximum(np.maximum.reduceat(found, ends - sizes[some], 1), 0).T
             every.append(found)
         return best, x, every
 
@@ -120,7 +140,7 @@ class TextNetwork:
             slope = np.zeros(f.shape)
             if every:
                 own = slice(k * FILTERS, (k + 1) * FILTERS)
-                at, column = np.nonzero(every[k] == np.where(best[:, own] > 0, best[:, own], np.nan)[text])
+                column, at = np.nonzero(every[k] == np.where(best[:, own] > 0, best[:, own], np.nan).T.take(text, 1))
                 _, first = np.unique(text[at] * FILTERS + column, return_index=True)
                 at, column = at[first], column[first]
                 pull = np.zeros((len(at), FILTERS))
@@ -158,20 +178,23 @@ class ToxicityModel:
 
 def _word_counts(rows: DataFrame) -> np.ndarray:
     """Documents that hold each word, by half of the documents and label."""
-    shape = 2, 2, (1 + len(STEMS)) * BUCKETS
+    size = (1 + len(STEMS)) * BUCKETS
+    kinds = [f"n{half}{label}" for half in (0, 1) for label in (0, 1)]
 
     def task(batches):
-        held = np.zeros(shape, np.int64)
+        held, starts = np.zeros((2, 2, size), np.int64), np.arange(0, size, BUCKETS)
         for batch in batches:
             for half, label, words in zip(*(batch[c].to_pylist() for c in ("half", "label", "words"))):
-                held[half, label, np.unique(np.frombuffer(words, np.int32))] += 1
-        cells = np.nonzero(held.ravel())[0]
-        yield {"cell": cells, "n": held.ravel()[cells]}
+                held[half, label, np.unique(unpacked(words) + starts)] += 1
+        found = np.nonzero(held.any((0, 1)))[0]
+        yield {"word": found, **dict(zip(kinds, held.reshape(4, size)[:, found]))}
 
-    found = map_batches(rows, task, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    held = np.zeros(shape)
-    held.ravel()[found["cell"].to_numpy()] = found["n"].to_numpy()
-    return held
+    # One row for each word carries all four counts, which keeps the shuffle small.
+    counts = map_batches(rows, task, "word int, " + ", ".join(f"{k} long" for k in kinds))
+    found = counts.groupBy("word").agg(*[F.sum(k).alias(k) for k in kinds]).toArrow()
+    held = np.zeros((4, size))
+    held[:, found["word"].to_numpy()] = [found[k].to_numpy() for k in kinds]
+    return held.reshape(2, 2, size)
 
 
 def train(docs: DataFrame, labels: DataFrame, languages: LanguageModel, steps: int = STEPS, rate: float = 0.05) -> ToxicityModel:
@@ -190,7 +213,7 @@ def train(docs: DataFrame, labels: DataFrame, languages: LanguageModel, steps: i
                    "words": [word_ids(t).tobytes() for t in texts]}
 
     known = labelled(docs, labels, "toxic").withColumn("half", F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int"))
-    rows = saved(map_batches(known, read, "half int, label int, lang string, words binary"), "labelled_words")
+    rows = saved(map_batches(known, read, "half int, label int, lang string, words binary"), "labelled_words", level=6)
     documents = np.zeros((2, 2))
     for r in rows.groupBy("half", "label").count().collect():
         documents[r.half, r.label] = r["count"]
@@ -206,7 +229,7 @@ def train(docs: DataFrame, labels: DataFrame, languages: LanguageModel, steps: i
         for batch in batches:
             for half, network in enumerate(networks):
                 own = batch.filter(pc.equal(batch["half"], half))
-                texts = [np.frombuffer(w, np.int32).reshape(-1, 1 + len(STEMS)) for w in own["words"].to_pylist()]
+                texts = [unpacked(w) for w in own["words"].to_pylist()]
                 yield network, texts, own["label"].to_numpy(), own["lang"]
 
     # Steps of Adam: each weight moves by about ``rate``, whatever the size of its gradient.
