@@ -12,6 +12,7 @@ from botwatch.schemas import ENVELOPE, TOPIC_RECORD
 from botwatch.session import new_work_dir
 from botwatch.streaming import detector as det
 from botwatch.streaming import logs as stream_logs
+from botwatch.streaming import sources
 from botwatch.streaming.sources import land_click_log, landed_lines_stream, read_click_lines, stage_topic_records, topic_file_stream
 
 T0 = 1581432240
@@ -137,6 +138,14 @@ def test_stored_clicks_are_read_again_only_when_they_turn_into_bot_clicks(spark)
     assert sum(stored(spark, paths).values()) == 41
 
 
+def test_records_staged_by_one_task_are_read_by_many(spark, monkeypatch):
+    monkeypatch.setattr(sources, "RECORDS_PER_FILE", 10)
+    path = f"{new_work_dir(spark, 'test_staging')}/source"
+    stage_topic_records(spark.createDataFrame(topic_rows([("a", 0)] * 95), TOPIC_RECORD).coalesce(1), path, ordered=False)
+    staged = spark.read.schema(TOPIC_RECORD).parquet(path)
+    assert len(staged.inputFiles()) == 10 and sorted(r.offset for r in staged.collect()) == list(range(95))
+
+
 def test_a_large_batch_is_written_by_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(event_store, "ROWS_PER_TASK", 10)
     store = det.open_store(spark, det.DetectorPaths.under(new_work_dir(spark, "test_large_batch")))
